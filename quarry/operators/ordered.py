@@ -97,3 +97,24 @@ def iterate_pairs(a: Column, b: Column, bound: int, max_steps: int) -> Column:
 
     res = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), start, step)
     return F.struct(res["a"].alias("a"), res["b"].alias("b"), res["steps"].alias("steps"))
+
+
+def gap_sessions(df: DataFrame, keys: Sequence[str], ts_us: Column, gap_us: int, chunk: Column,
+                 value: str, out_count: str = "n_events", out_sum: str = "sum") -> DataFrame:
+    """Sessions per key: a new session starts when an event comes more than
+    ``gap_us`` after the previous one; events exactly ``gap_us`` apart stay
+    together.  Returns ``keys, session_start_us, session_end_us`` (last event
+    plus the gap), the event count and the sum of ``value``.
+
+    Both scans are chunked running aggregates, so a key with a large share
+    of the events is processed by many tasks, not one.
+    """
+    d = df.withColumn("_t", ts_us)
+    d = running_aggregate(d, keys, [F.col("_t")], chunk, F.col("_t"), "_prev", how="max", inclusive=False)
+    starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
+    d = running_aggregate(d, keys, [F.col("_t")], chunk, starts, "_sess", how="max", inclusive=True)
+    return (d.groupBy(*keys, "_sess")
+            .agg(F.count(F.lit(1)).alias(out_count), F.sum(value).cast("long").alias(out_sum),
+                 F.max("_t").alias("_last"))
+            .select(*keys, F.col("_sess").alias("session_start_us"),
+                    (F.col("_last") + gap_us).alias("session_end_us"), out_count, out_sum))

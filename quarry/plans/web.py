@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml import gradient as gd
+from quarry.ml import patterns
+from quarry.operators import features as fx
 from quarry.operators import relational as rel
+from quarry.reporting import report
 from quarry.sources.sinks import write_delimited, write_lines
 from quarry.sources.tables import read_table
 
@@ -58,3 +62,91 @@ FROM (SELECT unnest(regexp_split_to_array(lower(replace(body, 'İ', 'i̇')), '[^
 WHERE word <> ''
 GROUP BY word
 """
+
+
+# ---------------------------------------------------------------- rank list features
+
+def rank_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing rank scores and durations replaced by their column means."""
+    ranks = read_table(spark, data_dir, "web_ranks")
+    out = fx.impute_mean(ranks, ["rank_score", "avg_duration"], ["rank_filled", "duration_filled"])
+    return out.select("url", "rank_filled", "duration_filled")
+
+
+RANK_IMPUTE_SQL = """
+SELECT url, coalesce(rank_score::DOUBLE, (SELECT avg(rank_score) FROM web_ranks)) AS rank_filled,
+       coalesce(avg_duration::DOUBLE, (SELECT avg(avg_duration) FROM web_ranks)) AS duration_filled
+FROM web_ranks
+"""
+
+
+def duration_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Durations split into three buckets at approximate tertiles."""
+    ranks = read_table(spark, data_dir, "web_ranks").select("url", "avg_duration")
+    out, splits = fx.quantile_buckets(ranks, "avg_duration", "bucket", 3)
+    report("duration_quantile_bins", splits=splits)
+    return out.select("url", "avg_duration", "bucket")
+
+
+def duration_line_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten full-batch gradient steps of a line through (duration, rank) points."""
+    ranks = read_table(spark, data_dir, "web_ranks").where(
+        F.col("avg_duration").isNotNull() & F.col("rank_score").isNotNull())
+    points = ranks.select((F.col("avg_duration") / 100.0).alias("x"), (F.col("rank_score") / 100.0).alias("y"))
+    return gd.line_fit(points, "x", "y", rate=0.01, steps=10)
+
+
+DURATION_LINE_FIT_SQL = """
+WITH RECURSIVE p AS (SELECT avg_duration / 100.0 AS x, rank_score / 100.0 AS y FROM web_ranks
+                     WHERE avg_duration IS NOT NULL AND rank_score IS NOT NULL),
+m AS (SELECT avg(x) AS mx, avg(y) AS my, avg(x * x) AS mxx, avg(x * y) AS mxy FROM p),
+it(step, theta0, theta1) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT step + 1, theta0 - 0.01 * (theta0 + theta1 * mx - my), theta1 - 0.01 * (theta0 * mx + theta1 * mxx - mxy)
+  FROM it, m WHERE step < 10)
+SELECT theta0, theta1 FROM it WHERE step = 10
+"""
+
+
+# ---------------------------------------------------------------- visit baskets
+
+VISIT_MIN_SUPPORT = 0.02
+VISIT_MIN_CONFIDENCE = 0.6
+
+
+def _visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = read_table(spark, data_dir, "web_visits")
+    return patterns.baskets(visits, "visitor_ip", "url")
+
+
+def visit_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of pages visited together by at least 2 % of visitors."""
+    model = patterns.fit(_visit_baskets(spark, data_dir), VISIT_MIN_SUPPORT, VISIT_MIN_CONFIDENCE)
+    return patterns.itemsets(model)
+
+
+def visit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules with confidence of at least 0.6 between visited pages."""
+    model = patterns.fit(_visit_baskets(spark, data_dir), VISIT_MIN_SUPPORT, VISIT_MIN_CONFIDENCE)
+    return patterns.rules(model)
+
+
+def visit_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages suggested to every visitor by the rules their visits satisfy."""
+    baskets = _visit_baskets(spark, data_dir)
+    model = patterns.fit(baskets, VISIT_MIN_SUPPORT, VISIT_MIN_CONFIDENCE)
+    return patterns.suggest(model, baskets, "visitor_ip")
+
+
+def visit_rank_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit with the best rank score of its page (null when unranked)."""
+    visits = read_table(spark, data_dir, "web_visits")
+    ranks = read_table(spark, data_dir, "web_ranks")
+    return rel.enrich_with_lookup(visits, rel.best_per_key(ranks, "url", "rank_score"), "url")
+
+
+VISIT_RANK_ENRICHMENT_SQL = """
+SELECT v.url, v.visit_date, v.visitor_ip, r.rank_score
+FROM web_visits v LEFT JOIN (SELECT url, max(rank_score) AS rank_score FROM web_ranks GROUP BY url) r USING (url)
+"""

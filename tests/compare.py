@@ -32,6 +32,8 @@ def _norm(v):
         return (2, tuple(_norm(x) for x in v))
     if isinstance(v, (bytes, bytearray)):
         return (3, bytes(v).hex())
+    if isinstance(v, dict):
+        return (7, tuple((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (pd.Timestamp,)):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -65,10 +67,17 @@ def rows_of(pdf: pd.DataFrame, cols) -> list:
     return sorted(out, key=lambda r: repr(r))
 
 
-def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel=1e-6, abs_=1e-9) -> None:
-    cols = list(spark_pdf.columns)
-    assert sorted(cols) == sorted(duck_pdf.columns), (cols, list(duck_pdf.columns))
-    a, b = rows_of(spark_pdf, cols), rows_of(duck_pdf, cols)
+def _rows(table, cols) -> list:
+    data = table.select(cols).to_pylist()
+    out = [tuple(_norm(r[c]) for c in cols) for r in data]
+    return sorted(out, key=lambda r: repr(r))
+
+
+def assert_same(spark_table, duck_table, rel=1e-6, abs_=1e-9) -> None:
+    """Compare two Arrow tables as multisets of rows (floats within tolerance)."""
+    cols = list(spark_table.column_names)
+    assert sorted(cols) == sorted(duck_table.column_names), (cols, list(duck_table.column_names))
+    a, b = _rows(spark_table, cols), _rows(duck_table, cols)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel, abs_) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"

@@ -28,7 +28,8 @@ def kmeans(df: DataFrame, id_col: str, features: str, k: int, seed: int, bisecti
     centre = F.get(centre_arr, F.col("cluster"))
     sq = F.aggregate(F.zip_with(x, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
     out = scored.select(id_col, "cluster", sq.alias("sq_distance"))
-    cost = model.summary.trainingCost
+    # The cost of the final assignment to the final centres.
+    cost = out.agg(F.sum("sq_distance")).first()[0]
     report(job, centres=centres, cost=cost)
     return out
 

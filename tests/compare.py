@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -38,6 +39,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return (4, v.isoformat())
+    if isinstance(v, decimal.Decimal):
+        return (5, float(v))
     if isinstance(v, (np.integer,)):
         return (5, float(v))
     if isinstance(v, (int, float, np.floating)):

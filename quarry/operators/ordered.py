@@ -31,14 +31,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column,
-                      value: Column, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
+                      value: Column, out: str, how: str = "sum", inclusive: bool = True,
+                      by_range: bool = False) -> DataFrame:
     """Add ``out``: the running ``sum``/``max``/``count`` of ``value`` per key in ``order``.
 
     ``chunk`` must be a non-decreasing function of the ordering (for
     example the first order column divided into fixed ranges), so that all
     rows of a chunk come after all rows of earlier chunks.  With
     ``inclusive=False`` the row itself is left out (the value of the rows
-    strictly before it; null when there are none for ``max``).
+    strictly before it; null when there are none for ``max``).  With
+    ``by_range=True`` (one numeric order column) rows with equal order values
+    are treated alike: all of them see the same value, which includes all
+    of them (``inclusive``) or none of them.
     """
     keys = list(keys)
     d = df.withColumn("_chunk", chunk).withColumn("_v", value)
@@ -50,7 +54,11 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     offsets = totals.select(*keys, "_chunk", agg("_t").over(prev).alias("_off"))
     joined = _null_safe_join(d, offsets, keys + ["_chunk"])
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    if by_range:
+        within = within.rangeBetween(Window.unboundedPreceding, frame_end)
+    else:
+        within = within.rowsBetween(Window.unboundedPreceding, frame_end)
     inner = agg("_v").over(within)
     if how == "max":
         result = F.greatest(F.col("_off"), inner)  # greatest skips nulls
@@ -110,9 +118,13 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts_us: Column, gap_us: int,
     of the events is processed by many tasks, not one.
     """
     d = df.withColumn("_t", ts_us)
-    d = running_aggregate(d, keys, [F.col("_t")], chunk, F.col("_t"), "_prev", how="max", inclusive=False)
+    # Range frames give all events of one time the same previous time and
+    # the same session, whatever order the ties are scanned in.
+    d = running_aggregate(d, keys, [F.col("_t")], chunk, F.col("_t"), "_prev", how="max", inclusive=False,
+                          by_range=True)
     starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
-    d = running_aggregate(d, keys, [F.col("_t")], chunk, starts, "_sess", how="max", inclusive=True)
+    d = running_aggregate(d, keys, [F.col("_t")], chunk, starts, "_sess", how="max", inclusive=True,
+                          by_range=True)
     return (d.groupBy(*keys, "_sess")
             .agg(F.count(F.lit(1)).alias(out_count), F.sum(value).cast("long").alias(out_sum),
                  F.max("_t").alias("_last"))

@@ -84,3 +84,13 @@ def test_delta_trigger_matches_python(spark):
     got = delta_trigger_max(df, "car_id", "ts_ms", "distance", "speed", ["ts_ms", "distance", "speed"], 50.0, 10_000)
     got = sorted(tuple(r) for r in got.select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms").collect())
     assert got == _delta_ref(rows, 50.0, 10_000)
+
+
+def test_gap_sessions_with_tied_times(spark):
+    # Made-up events: repeated times, including a repeat on a session start.
+    rows = [("u", t) for t in [1, 1, 1, 4, 4, 8, 8, 8, 11, 20, 20]] * 3
+    df = spark.createDataFrame(rows, "k string, t long").withColumn("v", F.lit(1))
+    for _ in range(3):
+        out = ordered.gap_sessions(df.repartition(7), ["k"], F.col("t"), 3, F.floor(F.col("t") / 5), "v")
+        got = sorted((r["session_start_us"], r["session_end_us"], r["n_events"]) for r in out.collect())
+        assert got == [(1, 7, 15), (8, 14, 12), (20, 23, 6)]

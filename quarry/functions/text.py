@@ -103,3 +103,18 @@ def delimited_text(cols, sep: str) -> Column:
 def text_after_last(c, delim: str) -> Column:
     """Text after the last ``delim`` (the whole text when there is none)."""
     return F.substring_index(_col(c), delim, -1)
+
+
+def explode_tokens(df, tokens: Column, keep=(), alias: str = "token", position: str | None = None):
+    """One row per token, keeping the ``keep`` columns.
+
+    The outer form of explode is used on purpose: for an inner explode the
+    optimizer adds a ``size(tokens) > 0`` filter below the projection and
+    so tokenizes every text twice.  Rows of empty or null token arrays are
+    removed after the explode instead.
+    """
+    if position:
+        out = df.select(*keep, F.posexplode_outer(tokens).alias(position, alias))
+        return out.where(F.col(position).isNotNull())
+    out = df.select(*keep, F.explode_outer(tokens).alias(alias))
+    return out.where(F.col(alias).isNotNull())

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import explode_tokens
+
 
 def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: str, label: str,
                        smoothing: float = 1.0) -> DataFrame:
@@ -23,7 +25,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: s
     classes = sorted(r[0] for r in train.select(label).distinct().collect())
     k = len(classes)
     a = smoothing
-    terms = train.select(label, F.explode(tokens).alias("term"))
+    terms = explode_tokens(train, F.col(tokens), [label], "term")
     per = terms.groupBy("term").agg(*[F.count_if(F.col(label) == c).alias(f"n_{i}") for i, c in enumerate(classes)])
     vocab = per.count()
     totals = per.agg(*[F.sum(f"n_{i}").alias(f"t_{i}") for i in range(k)]).first()
@@ -32,7 +34,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: s
     prior = {r[label]: math.log(r["count"] + a) - math.log(n_docs + k * a) for r in docs}
     weights = per.select("term", *[(F.log(F.col(f"n_{i}") + a) - math.log((totals[f"t_{i}"] or 0) + a * vocab))
                                    .alias(f"w_{i}") for i in range(k)])
-    tf = (test.select(id_col, F.explode(tokens).alias("term")).groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
+    tf = explode_tokens(test, F.col(tokens), [id_col], "term").groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     sums = (tf.join(weights, "term").groupBy(id_col)
             .agg(*[F.sum(F.col("tf") * F.col(f"w_{i}")).alias(f"s_{i}") for i in range(k)]))
     scored = test.select(id_col, label).join(sums, id_col, "left")

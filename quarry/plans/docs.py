@@ -13,15 +13,15 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import ngrams, whitespace_tokens, words
+from quarry.functions.text import explode_tokens, ngrams, whitespace_tokens, words
 from quarry.ml import similarity
 from quarry.ml.textmodels import naive_bayes_scores
 from quarry.reporting import report
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _doc_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, term, tf``: occurrences of every term in every document."""
-    t = _tokens(spark, data_dir).select("doc_id", F.explode("tokens").alias("term"))
+    t = explode_tokens(_docs(spark, data_dir), words("text"), ["doc_id"], "term")
     return t.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -11,7 +11,7 @@ from quarry.operators import features as fx
 from quarry.operators import relational as rel
 from quarry.reporting import report
 from quarry.sources.sinks import write_delimited, write_lines
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 WEBLOG_KEYWORDS = (" harbor ", " lantern ")
 WEBLOG_MIN_RANK = 40
@@ -44,7 +44,7 @@ WHERE r.rank_score > 40
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every lower-cased word over all page texts."""
-    return rel.word_count(read_table(spark, data_dir, "web_docs"), "body")
+    return rel.word_count(spread(read_table(spark, data_dir, "web_docs").select("body")), "body")
 
 
 def run_word_count(spark: SparkSession, data_dir: str, out_path: str) -> None:

@@ -73,3 +73,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer files than the session has cores.
+
+    A table in one or two large files (each one row group) is read by one
+    or two tasks; CPU-heavy work after the scan (tokenizing text) would then
+    run on those tasks only.  Such a table is repartitioned round-robin right
+    after the scan.  A table in many files is left alone: its scan already
+    runs in parallel, and a shuffle of the raw input would only cost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df

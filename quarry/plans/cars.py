@@ -14,8 +14,9 @@ from quarry.sources.tables import read_table
 from quarry.streaming.windows import window_start_ms
 
 READING_ORDER = ["ts_ms", "distance", "speed"]
-# Chunk length of the running scans over readings: one minute.
-CHUNK_MS = 60_000
+# Chunk length of the running scans over readings: ten seconds (about a
+# hundred readings of one car).
+CHUNK_MS = 10_000
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,19 @@ from quarry.sources.tables import read_table
 from quarry.streaming import windows as win
 
 EDIT_COLUMNS = ["edit_id", "ts", "received_at", "user_name", "page_title", "byte_diff", "summary"]
-# Chunk length of the running scans: one hour of event time.
-CHUNK_US = 3_600_000_000
+# Chunk lengths of the running scans.  A keyed scan (per page or user) uses
+# one minute of time, so even a user with a tenth of all edits is cut into
+# thousands of tasks; the one global scan (arrival order) uses one second.
+CHUNK_US = 60_000_000
+GLOBAL_CHUNK_US = 1_000_000
 
 
 def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wiki_edits")
 
 
-def _hour_chunk(ts_col: str):
-    return F.floor(F.unix_micros(F.col(ts_col)) / CHUNK_US)
+def _chunk(ts_col: str, size_us: int = CHUNK_US):
+    return F.floor(F.unix_micros(F.col(ts_col)) / size_us)
 
 
 # ---------------------------------------------------------------- windows
@@ -75,7 +78,7 @@ FROM w GROUP BY ALL
 def edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of each user's edits separated by more than 3 ms."""
     named = _edits(spark, data_dir).where(F.col("user_name").isNotNull())
-    s = ordered.gap_sessions(named, ["user_name"], F.unix_micros("ts"), 3000, _hour_chunk("ts"), "byte_diff",
+    s = ordered.gap_sessions(named, ["user_name"], F.unix_micros("ts"), 3000, _chunk("ts"), "byte_diff",
                              "n_edits", "byte_sum")
     return s.select("user_name", F.timestamp_micros("session_start_us").alias("session_start"),
                     F.timestamp_micros("session_end_us").alias("session_end"), "n_edits", "byte_sum")
@@ -97,7 +100,7 @@ def page_size_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of byte changes of the edit's page, for every edit."""
     e = _edits(spark, data_dir).select("edit_id", "page_title", "ts", "received_at", "byte_diff")
     out = ordered.running_aggregate(e, ["page_title"], [F.col("ts"), F.col("edit_id"), F.col("received_at")],
-                                    _hour_chunk("ts"), F.col("byte_diff").cast("long"), "running_bytes")
+                                    _chunk("ts"), F.col("byte_diff").cast("long"), "running_bytes")
     return out.select("edit_id", "page_title", "ts", "received_at", "running_bytes")
 
 
@@ -118,7 +121,7 @@ def late_edits_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     e = _edits(spark, data_dir).select("edit_id", "ts", "received_at")
     e = e.withColumn("_ts", F.unix_micros("ts"))
-    seen = ordered.running_aggregate(e, [], [F.col("received_at"), F.col("edit_id")], _hour_chunk("received_at"),
+    seen = ordered.running_aggregate(e, [], [F.col("received_at"), F.col("edit_id")], _chunk("received_at", GLOBAL_CHUNK_US),
                                      F.col("_ts"), "_max_before", how="max", inclusive=False)
     wstart = F.col("_ts") - F.pmod(F.col("_ts"), F.lit(60_000_000))
     late = (wstart + 60_000_000) <= (F.col("_max_before") - 1000)

@@ -42,7 +42,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     strictly before it; null when there are none for ``max``).  With
     ``by_range=True`` (one numeric order column) rows with equal order values
     are treated alike: all of them see the same value, which includes all
-    of them (``inclusive``) or none of them.
+    of them (``inclusive``) or none of them.  The names ``_chunk``, ``_v``,
+    ``_t`` and ``_off`` are used inside and must not be input columns.
     """
     keys = list(keys)
     d = df.withColumn("_chunk", chunk).withColumn("_v", value)

@@ -16,6 +16,9 @@ from collections import deque
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.ordered import row_number_chunked, running_aggregate
 
 
 def _scan(pdf: pd.DataFrame, key: str, ts: str, position: str, value: str, order: list[str],
@@ -56,3 +59,136 @@ def delta_trigger_max(df: DataFrame, key: str, ts: str, position: str, value: st
     cols = list(dict.fromkeys([key, ts, position, value, *order]))
     return df.select(*cols).groupBy(key).applyInPandas(
         lambda pdf: _scan(pdf, key, ts, position, value, order, delta, horizon), schema)
+
+
+# ---------------------------------------------------------------- parallel form
+
+def _cut(df: DataFrame) -> DataFrame:
+    from quarry.session import work_root
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _window_best(pdf: pd.DataFrame, key: str, ts: str, position: str, value: str, horizon: int) -> pd.DataFrame:
+    """Within one chunk plus its halo: the best row of each firing's window."""
+    pdf = pdf.sort_values("_idx", kind="mergesort").reset_index(drop=True)
+    t = pdf[ts].to_numpy()
+    val = pdf[value].to_numpy()
+    fire = pdf["_fire"].to_numpy()
+    window: deque[int] = deque()
+    out = []
+    for i in range(len(pdf)):
+        while window and val[window[-1]] < val[i]:
+            window.pop()
+        window.append(i)
+        while t[window[0]] <= t[i] - horizon:
+            window.popleft()
+        if fire[i]:
+            out.append((i, window[0]))
+    cols = [key, "fire_" + ts, value, position, ts]
+    if not out:
+        return pd.DataFrame({c: pd.Series(dtype="float64" if c == position else "int64") for c in cols})
+    fi, bi = (np.array(x) for x in zip(*out))
+    return pd.DataFrame({key: pdf[key].to_numpy()[fi], "fire_" + ts: t[fi], value: val[bi],
+                         position: pdf[position].to_numpy(dtype=np.float64)[bi], ts: t[bi]})
+
+
+def _exceed_threshold(delta: float):
+    """Pandas UDF: the smallest double x with ``x - d > delta`` for each d."""
+    @F.pandas_udf("double")
+    def threshold(d: pd.Series) -> pd.Series:
+        base = d.to_numpy(dtype=np.float64)
+        x = base + delta
+        for _ in range(8):  # step down while the value below still exceeds
+            lower = np.nextafter(x, -np.inf)
+            down = (lower - base) > delta
+            if not down.any():
+                break
+            x = np.where(down, lower, x)
+        for _ in range(8):  # step up while x itself does not exceed
+            up = ~((x - base) > delta)
+            if not up.any():
+                break
+            x = np.where(up, np.nextafter(x, np.inf), x)
+        return pd.Series(x)
+    return threshold
+
+
+def delta_trigger_max_parallel(df: DataFrame, key: str, ts: str, position: str, value: str, order: list[str],
+                               delta: float, horizon: int, time_chunk: int, position_chunk: float) -> DataFrame:
+    """The delta trigger of ``delta_trigger_max`` without a per-key scan.
+
+    Keys whose position never decreases along the order (a distance driven
+    so far) are handled in parallel:
+
+    1. rows are numbered per key with a chunked running count;
+    2. the next firing row after any row i is the first j whose position
+       exceeds ``position_i + delta``; with positions in order that is the
+       number of rows at or below that value, a running count over the
+       merged list of positions and thresholds (chunked by position);
+    3. the firings are the rows reached from the first row by following
+       "next": pointer doubling builds next^(2^k) for every row, and the
+       chain is marked from the highest power down, with joins only;
+    4. each firing's window maximum comes from a monotonic queue run per
+       time chunk of the key (plus the chunk before it as a halo).
+
+    Every step is a join, an aggregation or a window over key and chunk, so
+    a key with a large share of the rows runs on many tasks.  Keys whose
+    position ever decreases fall back to the sequential scan.
+    """
+    spark = df.sparkSession
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    base = df.select(*dict.fromkeys([key, ts, position, value, *order]))
+    tchunk = F.floor(F.col(ts) / time_chunk)
+    numbered = _cut(row_number_chunked(base, [key], [F.col(c) for c in order], tchunk, "_idx"))
+    prev = running_aggregate(numbered, [key], [F.col("_idx")], tchunk, F.col(position), "_pmax", how="max",
+                             inclusive=False)
+    flags = prev.groupBy(key).agg(F.count_if(F.col(position) < F.col("_pmax")).alias("_bad"),
+                                  F.count(F.lit(1)).alias("_n"))
+    flags = _cut(flags)
+    mono = numbered.join(flags.where(F.col("_bad") == 0).select(key, "_n"), key)
+    other = df.join(flags.where(F.col("_bad") > 0).select(key), key, "left_semi")
+
+    # 2. next pointers by a merged running count.  A row j fires after an
+    # anchor i when ``d_j - d_i > delta`` in floating point; the smallest
+    # such d is found exactly (a few ulp steps around d_i + delta), and the
+    # next firing row is the number of rows strictly below it.
+    thr = _exceed_threshold(delta)
+    data = mono.select(key, F.col(position).alias("_val"), F.lit(1).alias("_typ"),
+                       F.lit(None).cast("long").alias("_qi"), "_n")
+    queries = mono.select(key, thr(F.col(position)).alias("_val"), F.lit(0).alias("_typ"),
+                          F.col("_idx").alias("_qi"), "_n")
+    merged = data.unionByName(queries)
+    counted = running_aggregate(merged, [key], [F.col("_val"), F.col("_typ")], F.floor(F.col("_val") / position_chunk),
+                                F.when(F.col("_typ") == 1, F.lit(1)).otherwise(F.lit(0)).cast("long"), "_c")
+    nxt = counted.where((F.col("_typ") == 0) & (F.col("_c") < F.col("_n"))) \
+        .select(key, F.col("_qi").alias("_idx"), F.col("_c").alias("_j"))
+    jumps = [_cut(nxt)]
+    max_n = flags.agg(F.max("_n")).first()[0] or 0
+    levels = max(1, int(max_n).bit_length())
+    for _ in range(1, levels):
+        prev_j = jumps[-1]
+        a, b = prev_j.alias("a"), prev_j.alias("b")
+        step = (a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._j") == F.col("b._idx")))
+                .select(F.col(f"a.{key}").alias(key), F.col("a._idx").alias("_idx"), F.col("b._j").alias("_j")))
+        jumps.append(_cut(step))
+    # 3. mark the chain from each key's first row.
+    chain = mono.where(F.col("_idx") == 0).select(key, "_idx")
+    for j in reversed(jumps):
+        moved = chain.join(j, [key, "_idx"]).select(key, F.col("_j").alias("_idx"))
+        chain = _cut(chain.unionByName(moved).distinct())
+    fires = chain.where(F.col("_idx") > 0).withColumn("_fire", F.lit(True))
+
+    # 4. window maxima per time chunk with the previous chunk as halo.
+    size = max(time_chunk, horizon)
+    rows = mono.select(key, ts, position, value, "_idx").join(fires, [key, "_idx"], "left") \
+        .withColumn("_fire", F.coalesce("_fire", F.lit(False)))
+    own = F.floor(F.col(ts) / size)
+    spread_rows = rows.select("*", F.explode(F.array(own, own + 1)).alias("_g")) \
+        .withColumn("_fire", F.col("_fire") & (F.col("_g") == own))
+    schema = (f"{key} {fields[key].simpleString()}, fire_{ts} {fields[ts].simpleString()}, "
+              f"{value} {fields[value].simpleString()}, {position} double, {ts} {fields[ts].simpleString()}")
+    fast = spread_rows.groupBy(key, "_g").applyInPandas(
+        lambda pdf: _window_best(pdf, key, ts, position, value, horizon), schema)
+    slow = delta_trigger_max(other, key, ts, position, value, order, delta, horizon)
+    return fast.unionByName(slow)

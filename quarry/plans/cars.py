@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import tuple_text
 from quarry.operators import ordered
 from quarry.operators import relational as rel
-from quarry.operators.triggers import delta_trigger_max
+from quarry.operators.triggers import delta_trigger_max_parallel
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
 from quarry.streaming.windows import window_start_ms
@@ -17,6 +17,8 @@ READING_ORDER = ["ts_ms", "distance", "speed"]
 # Chunk length of the running scans over readings: ten seconds (about a
 # hundred readings of one car).
 CHUNK_MS = 10_000
+# Chunk length, in metres, of the running count over distances.
+POSITION_CHUNK_M = 1_000.0
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,9 @@ GROUP BY car_id, block HAVING count(*) = 2
 
 def car_top_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top speed of the last ten seconds, each time a car has gone 50 m further."""
-    return delta_trigger_max(_readings(spark, data_dir), "car_id", "ts_ms", "distance", "speed", READING_ORDER,
-                             50.0, 10_000).select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms")
+    return delta_trigger_max_parallel(_readings(spark, data_dir), "car_id", "ts_ms", "distance", "speed",
+                                      READING_ORDER, 50.0, 10_000, CHUNK_MS, POSITION_CHUNK_M) \
+        .select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms")
 
 
 PAIR_BOUND = 100

@@ -94,3 +94,21 @@ def test_gap_sessions_with_tied_times(spark):
         out = ordered.gap_sessions(df.repartition(7), ["k"], F.col("t"), 3, F.floor(F.col("t") / 5), "v")
         got = sorted((r["session_start_us"], r["session_end_us"], r["n_events"]) for r in out.collect())
         assert got == [(1, 7, 15), (8, 14, 12), (20, 23, 6)]
+
+
+def test_parallel_delta_trigger_matches_python(spark):
+    from quarry.operators.triggers import delta_trigger_max_parallel
+    rnd = random.Random(5)
+    rows, dist = [], {1: 0.0, 2: 0.0, 3: 0.0}
+    for i in range(900):
+        car = rnd.choice([1, 2, 3])
+        # Made-up readings; speeds in steps of 5 km/h give many exact 50 m gaps.
+        step = rnd.choice([0, 5, 10, 25]) / 3.6
+        dist[car] = dist[car] + step if car != 3 else max(0.0, dist[car] + rnd.choice([-30.0, 40.0]))
+        rows.append((car, rnd.randint(0, 20) * 5, dist[car], i * 100 + rnd.randint(0, 3000)))
+    rows += rows[:20]  # exact repeats
+    df = spark.createDataFrame(rows, "car_id int, speed int, distance double, ts_ms long")
+    got = delta_trigger_max_parallel(df, "car_id", "ts_ms", "distance", "speed", ["ts_ms", "distance", "speed"],
+                                     50.0, 10_000, 5_000, 100.0)
+    got = sorted(tuple(r) for r in got.select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms").collect())
+    assert got == _delta_ref(rows, 50.0, 10_000)

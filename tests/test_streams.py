@@ -66,3 +66,19 @@ def test_seeded_totals_emit_every_occurrence(spark, small_dir):
     assert_same(finals.toArrow(), topics.seeded_line_word_totals(spark, small_dir).toArrow())
     words = topics.space_words(read_table(spark, small_dir, "log_records"))
     assert out.count() == words.count()
+
+
+def test_window_join_stream_equals_table(spark, small_dir):
+    from quarry.plans import cars
+    from quarry.streaming.joins import window_join
+    work = _scratch()
+    g = read_table(spark, small_dir, "grades")
+    s = read_table(spark, small_dir, "salaries")
+    gp = runner.replay_folder(g, "ts_ms", 3, f"{work}/g")
+    sp = runner.replay_folder(s, "ts_ms", 3, f"{work}/s")
+    gs = runner.read_replay(spark, gp, SCHEMAS["grades"])
+    ss = runner.read_replay(spark, sp, SCHEMAS["salaries"])
+    joined = window_join(gs, ss, "name", "ts_ms", 5, ["grade"], ["salary"], delay="10 seconds")
+    runner.drain(joined, f"{work}/ck", sink_path=f"{work}/out")
+    got = spark.read.parquet(f"{work}/out")
+    assert_same(got.toArrow(), cars.grade_salary_join(spark, small_dir).toArrow())

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB."""
+"""Every job that has SQL kept beside it gives the same rows as DuckDB runs of that SQL."""
 
 import importlib
 import pkgutil

@@ -25,7 +25,7 @@ CASES = ["", " ", "   ", "a b", " a  b ", "a\tb c", "hello", "  lead", "trail  "
 
 
 @pytest.mark.parametrize("pattern", [" ", r"[^A-Za-z0-9_]+", r"[ \t\n\x0B\f\r]"])
-def test_java_split_matches_reference(spark, pattern):
+def test_java_split_matches_python_version(spark, pattern):
     df = spark.createDataFrame([(c,) for c in CASES], "s string")
     got = [r[0] for r in df.select(java_split("s", pattern)).collect()]
     want = [java_split_ref(c, pattern) for c in CASES]

@@ -49,6 +49,22 @@ def doc_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(null, None).otherwise(F.size(pt)).alias("n_pattern_tokens"))
 
 
+def _java_split_sql(expr: str, pattern: str) -> str:
+    parts = f"regexp_split_to_array({expr}, '{pattern}')"
+    keep = f"coalesce(list_position(list_reverse(list_transform({parts}, lambda p: p <> '')), true), 0)"
+    return (f"CASE WHEN {expr} IS NULL THEN NULL WHEN {expr} = '' THEN [''] WHEN {keep} = 0 THEN []::VARCHAR[] "
+            f"ELSE list_slice({parts}, 1, len({parts}) - {keep} + 1) END")
+
+
+DOC_TOKEN_COUNTS_SQL = f"""
+WITH t AS (SELECT doc_id, text, lower(replace(text, 'İ', 'i̇')) AS low FROM documents),
+s AS (SELECT doc_id, text, {_java_split_sql('low', '[ \\t\\n\\x0B\\f\\r]')} AS tokens,
+             CASE WHEN text IS NULL THEN NULL ELSE {_PATTERN_TOKENS_SQL} END AS pattern_tokens FROM t)
+SELECT doc_id, tokens, len(tokens)::INT AS n_tokens, pattern_tokens, len(pattern_tokens)::INT AS n_pattern_tokens
+FROM s
+"""
+
+
 def stop_words() -> list[str]:
     """The platform's default English stop-word list."""
     return mlf.StopWordsRemover.loadDefaultStopWords("english")

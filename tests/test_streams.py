@@ -82,3 +82,25 @@ def test_window_join_stream_equals_table(spark, small_dir):
     runner.drain(joined, f"{work}/ck", sink_path=f"{work}/out")
     got = spark.read.parquet(f"{work}/out")
     assert_same(got.toArrow(), cars.grade_salary_join(spark, small_dir).toArrow())
+
+
+def test_last_pane_holds_the_whole_window(spark, small_dir):
+    panes = edits.edit_pane_updates(spark, small_dir)
+    last = panes.where(F.col("fire_ms") == F.col("window_start_ms") + 10) \
+        .select("window_start_ms", "page_title", "growing", "shrinking")
+    e = read_table(spark, small_dir, "wiki_edits")
+    ms = F.floor(F.unix_micros("ts") / 1000).cast("long")
+    full = (e.select("page_title", "byte_diff", (ms - F.pmod(ms, F.lit(10))).alias("window_start_ms"))
+            .groupBy("window_start_ms", "page_title")
+            .agg(F.sort_array(F.collect_list(F.when(F.col("byte_diff") >= 0, F.col("byte_diff")))).alias("growing"),
+                 F.sort_array(F.collect_list(F.when(F.col("byte_diff") < 0, F.col("byte_diff")))).alias("shrinking")))
+    assert_same(last.toArrow(), full.toArrow())
+    # Panes only grow while a window is open.
+    sizes = panes.select("window_start_ms", "page_title", "fire_ms",
+                         (F.size("growing") + F.size("shrinking")).alias("n")).collect()
+    by = {}
+    for r in sizes:
+        by.setdefault((r["window_start_ms"], r["page_title"]), []).append((r["fire_ms"], r["n"]))
+    for seq in by.values():
+        seq.sort()
+        assert all(a[1] <= b[1] for a, b in zip(seq, seq[1:]))

@@ -57,3 +57,30 @@ def running_sums(stream: DataFrame, key: str, order: Sequence[str], value: str,
 
     return stream.groupBy(key).applyInPandasWithState(step, out_schema, f"{out} long", "append",
                                                       GroupStateTimeout.NoTimeout)
+
+
+def count_window_averages(stream: DataFrame, key: str, order: Sequence[str], value: str, n: int = 2,
+                          block: str = "block", out: str = "avg") -> DataFrame:
+    """Per key, every ``n`` consecutive records give one integer mean
+    (sum div n).  The state is the open block (count, sum) and the number
+    of blocks closed so far; an unfinished block waits for the next batch."""
+    order = list(order)
+    key_type = stream.schema[key].dataType.simpleString()
+    out_schema = f"{key} {key_type}, {block} long, {out} long"
+
+    def step(k, batches: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        done, count, total = st.get if st.exists else (0, 0, 0)
+        rows = []
+        for v in pdf[value].astype("int64"):
+            count += 1
+            total += int(v)
+            if count == n:
+                rows.append((k[0], done, total // n))
+                done, count, total = done + 1, 0, 0
+        st.update((done, count, total))
+        yield pd.DataFrame(rows, columns=[key, block, out]) if rows else \
+            pd.DataFrame({key: pd.Series(dtype="int64"), block: pd.Series(dtype="int64"), out: pd.Series(dtype="int64")})
+
+    return stream.groupBy(key).applyInPandasWithState(step, out_schema, "done long, count long, total long",
+                                                      "append", GroupStateTimeout.NoTimeout)

@@ -104,3 +104,25 @@ def test_last_pane_holds_the_whole_window(spark, small_dir):
     for seq in by.values():
         seq.sort()
         assert all(a[1] <= b[1] for a, b in zip(seq, seq[1:]))
+
+
+def test_stream_running_sums_and_count_windows_equal_tables(spark, small_dir):
+    from quarry.plans import cars
+    from quarry.streaming import state
+    work = _scratch()
+    e = read_table(spark, small_dir, "wiki_edits").select("edit_id", "page_title", "ts", "received_at", "byte_diff")
+    path = runner.replay_folder(e, "ts", 3, f"{work}/edits")
+    stream = runner.read_replay(spark, path, e.schema)
+    sums = state.running_sums(stream, "page_title", ["ts", "edit_id", "received_at"], "byte_diff", "running_bytes")
+    runner.drain(sums, f"{work}/ck1", sink_path=f"{work}/sums")
+    got = spark.read.parquet(f"{work}/sums").select("edit_id", "page_title", "ts", "received_at", "running_bytes")
+    assert_same(got.toArrow(), edits.page_size_running_total(spark, small_dir).toArrow())
+
+    r = read_table(spark, small_dir, "car_readings")
+    rpath = runner.replay_folder(r, "ts_ms", 3, f"{work}/cars")
+    rstream = runner.read_replay(spark, rpath, r.schema)
+    avgs = state.count_window_averages(rstream, "car_id", ["ts_ms", "distance", "speed"], "speed", 2, "block",
+                                       "avg_speed")
+    runner.drain(avgs, f"{work}/ck2", sink_path=f"{work}/avgs")
+    got = spark.read.parquet(f"{work}/avgs").select("car_id", "block", "avg_speed")
+    assert_same(got.toArrow(), cars.speed_pair_average(spark, small_dir).toArrow())

@@ -237,3 +237,17 @@ def near_duplicate_classes(docs: DataFrame, n: int = N_WORDS, similarity: float
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_per_class(docs: DataFrame) -> DataFrame:
+    """One document of every near-duplicate class, the one with the smallest
+    id, with all its columns.  Of rows that repeat an id, one stays.  Rows without
+    an id can't be told apart by it and all stay."""
+    classes = near_duplicate_classes(docs).where(F.col("doc_id").isNotNull())
+    path = new_work_dir(docs.sparkSession, "classes")
+    (classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
+     .where("n > 1 or class_id != doc_id").write.parquet(path))
+    special = docs.sparkSession.read.parquet(path)
+    repeated = special.where("class_id = doc_id").select("doc_id")
+    return (docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+            .union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))

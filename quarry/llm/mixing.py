@@ -48,11 +48,11 @@ def source_domain(source: Column) -> Column:
 
 def _same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that may be null; ``right``'s copies are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_{c}") for c in columns], *[c for c in right.columns if c not in columns])
+    renamed = right.select(*[F.col(c).alias(f"_mix_{c}") for c in columns], *[c for c in right.columns if c not in columns])
     condition = F.lit(True)
     for c in columns:
-        condition = condition & left[c].eqNullSafe(renamed[f"_{c}"])
-    return left.join(renamed, condition, how).drop(*[f"_{c}" for c in columns])
+        condition = condition & left[c].eqNullSafe(renamed[f"_mix_{c}"])
+    return left.join(renamed, condition, how).drop(*[f"_mix_{c}" for c in columns])
 
 
 def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
@@ -122,9 +122,9 @@ def plan_mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mappi
     return spark.read.parquet(f"{where}/plan")
 
 
-def order_value(seed: int) -> Column:
+def order_value(seed: int, epochs: str = "epochs") -> Column:
     """Where a document stands in its leaf's next epoch."""
-    return F.xxhash64(F.lit(seed), F.col("epochs"), F.col("doc_id"))
+    return F.xxhash64(F.lit(seed), F.col(epochs), F.col("doc_id"))
 
 
 def count_tokens(text: Column) -> Column:
@@ -137,9 +137,10 @@ def mix_documents(docs: DataFrame, plan: DataFrame, levels: Sequence[str], seed:
 
     Equal ids in a leaf are taken or left together.  Documents without tokens are never taken.
     """
-    copies = F.col("epochs") + (order_value(seed) <= F.coalesce("cut", F.lit(-(1 << 63)))).cast("int")
-    joined = _same(docs, plan.select(*levels, "epochs", "cut"), levels)
-    return joined.withColumn("copies", copies).where("copies > 0 and n_tokens > 0").drop("epochs", "cut")
+    chosen = plan.select(*levels, F.col("epochs").alias("_mix_epochs"), F.col("cut").alias("_mix_cut"))
+    more = order_value(seed, "_mix_epochs") <= F.coalesce("_mix_cut", F.lit(-(1 << 63)))
+    return (_same(docs, chosen, levels).withColumn("copies", F.col("_mix_epochs") + more.cast("int"))
+            .where("copies > 0 and n_tokens > 0").drop("_mix_epochs", "_mix_cut"))
 
 
 def mix_to_weights(docs: DataFrame, levels: Sequence[str] = LEVELS, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import hash_sample
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -298,8 +299,8 @@ def fit_from_corpus(docs: DataFrame, texts: int = TRAINING_TEXTS) -> np.ndarray:
                 found += [text[max(0, s.start - CONTEXT):s.end + CONTEXT] for s in pattern_spans(text)[:4]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["near"])
 
-    picked = (docs.select("text").where(F.col("text").rlike("[0-9]{2}"))
-              .orderBy(F.xxhash64("text"), "text").limit(texts))
+    numbered = docs.select("text").where(F.col("text").rlike("[0-9]{2}"))
+    picked = hash_sample(numbered, "text", texts, docs.count(), spread=20)  # few texts have numbers
     return fit_field(sorted(r["near"] for r in picked.mapInArrow(surroundings, "near string").collect()))
 
 

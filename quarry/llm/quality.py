@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import hash_sample
 from quarry.llm.wordhash import CASED_CODES, INK_BYTES, text_blocks
 from quarry.sources.tables import read_table
 
@@ -208,9 +209,9 @@ _STATS_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long
 def fit_from_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FlatTrees:
     """Fit the trees on at most ``rows`` labelled documents, picked by a hash
     of their id.  Rows with a null id or label are not used."""
-    picked = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    picked = hash_sample(known, "doc_id", rows, labels.count())
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # at most `rows` ids
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

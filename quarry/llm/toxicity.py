@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import hash_sample
 from quarry.llm.wordhash import TextBlock, text_blocks
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -188,11 +189,10 @@ def fit_word_model(docs: DataFrame, labels: DataFrame, letters: np.ndarray, rows
     spark = docs.sparkSession
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         (F.max("toxic") > 0).cast("int").alias("toxic"))
-    picked = None
-    for value in (0, 1):
-        part = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        picked = part if picked is None else picked.union(part)
-    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    n_toxic, n_known = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    share = n_toxic / max(n_known, 1)
+    picked = (hash_sample(known.where("toxic = 0"), "doc_id", rows, n_known - n_toxic)
+              .union(hash_sample(known.where("toxic = 1"), "doc_id", rows, n_toxic)))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -81,3 +81,23 @@ f AS (SELECT {_duck_long('$.id', True)} AS id, {_duck_int('$.entities.hashtags[0
 SELECT * FROM f WHERE id IS NOT NULL AND hashtag_end IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL
   AND user_name IS NOT NULL
 """
+
+
+def hashtag_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different posts carry each hashtag, per UTC day of arrival."""
+    d = _parsed(spark, data_dir).select(
+        F.to_date("received_at").alias("day"), typed_path(F.col("doc"), "id", "long", True).alias("id"),
+        F.try_variant_get("doc", "$.entities.hashtags", "array<variant>").alias("tags"))
+    tags = d.where(F.col("id").isNotNull()).select("day", "id", F.explode("tags").alias("tag"))
+    return (tags.select("day", F.lower(typed_path(F.col("tag"), "text", "string")).alias("hashtag"), "id")
+            .where(F.col("hashtag") != "").groupBy("day", "hashtag").agg(F.count_distinct("id").alias("n_posts")))
+
+
+HASHTAG_DAILY_POSTS_SQL = f"""
+WITH j AS (SELECT received_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS p FROM posts),
+f AS (SELECT received_at::DATE AS day, {_duck_long('$.id', True)} AS id,
+             unnest(CASE WHEN json_type(p, '$.entities.hashtags') = 'ARRAY'
+                         THEN json_extract(p, '$.entities.hashtags')::JSON[] END) AS p FROM j),
+t AS (SELECT day, id, lower(replace({_duck_str('$.text')}, chr(304), 'i' || chr(775))) AS hashtag FROM f WHERE id IS NOT NULL)
+SELECT day, hashtag, count(DISTINCT id)::BIGINT AS n_posts FROM t WHERE hashtag <> '' GROUP BY ALL
+"""

@@ -81,14 +81,20 @@ def tree_flow(df: DataFrame, keys: Sequence[str], label: str, features: Sequence
     metrics = regression_metrics(out, label, "prediction")
     fitted = model.stages[1]
     extra = {"depth": fitted.depth, "nodes": fitted.numNodes} if kind == "tree" else {}
-    report(job, rmse=metrics["rmse"], model=fitted.toDebugString[:20000], **extra)
+    report(job, rmse=metrics["rmse"], model=fitted.toDebugString, **extra)
     return out
 
 
 def isotonic(df: DataFrame, x: str, y: str, job: str = "isotonic") -> DataFrame:
-    """Best non-decreasing fit of ``y`` on ``x``; one row per distinct x."""
-    data = assemble(df, [x])
-    model = mlr.IsotonicRegression(featuresCol="features", labelCol=y, isotonic=True).fit(data)
+    """Best non-decreasing fit of ``y`` on ``x``; one row per distinct x.
+
+    The fit only depends on the mean of ``y`` and the number of rows at each x,
+    so MLlib gets one weighted row per x instead of all rows of an x at once.
+    """
+    means = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x)
+             .agg(F.avg(y).alias("_mean"), F.count(F.lit(1)).cast("double").alias("_rows")))
+    model = mlr.IsotonicRegression(featuresCol="features", labelCol="_mean", weightCol="_rows",
+                                   isotonic=True).fit(assemble(means, [x]))
     report(job, boundaries=model.boundaries.toArray().tolist(), predictions=model.predictions.toArray().tolist())
     distinct_x = assemble(df.select(x).distinct(), [x])
     return model.transform(distinct_x).select(F.col(x), F.col("prediction").alias("fitted"))

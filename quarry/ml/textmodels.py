@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import explode_tokens
+from quarry.operators.relational import splittable
 
 
 def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: str, label: str,
@@ -35,7 +36,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: s
     weights = per.select("term", *[(F.log(F.col(f"n_{i}") + a) - math.log((totals[f"t_{i}"] or 0) + a * vocab))
                                    .alias(f"w_{i}") for i in range(k)])
     tf = explode_tokens(test, F.col(tokens), [id_col], "term").groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    sums = (tf.join(weights, "term").groupBy(id_col)
+    sums = (tf.join(splittable(weights), "term").groupBy(id_col)
             .agg(*[F.sum(F.col("tf") * F.col(f"w_{i}")).alias(f"s_{i}") for i in range(k)]))
     scored = test.select(id_col, label).join(sums, id_col, "left")
     score = [F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) + F.lit(prior.get(c, math.log(a) - math.log(n_docs + k * a)))

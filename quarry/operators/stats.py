@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.stat import ChiSquareTest, Correlation
+from pyspark.ml.stat import ChiSquareTest, Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +17,14 @@ def correlation_matrix(df: DataFrame, array_col: str, method: str = "pearson", v
 
     MLlib computes the matrix with one distributed pass (Spearman first
     ranks every slot with a distributed sort); only the d x d result is
-    brought back and turned into rows.
+    brought back and turned into rows.  A slot without variance has no
+    correlation: NaN with every slot, itself included.
     """
     v = as_vector(df.where(F.col(array_col).isNotNull()), array_col, "_v")
     m = Correlation.corr(v, "_v", method).head()[0].toArray()
     d = m.shape[0]
+    constant = v.select(Summarizer.variance(F.col("_v"))).head()[0].toArray() == 0
+    m[constant, :] = m[:, constant] = float("nan")  # MLlib puts 1 on the diagonal
     rows = [(i, j, float(m[i, j])) for i in range(d) for j in range(d)]
     spark = df.sparkSession
     schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),

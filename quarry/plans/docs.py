@@ -17,6 +17,7 @@ from quarry.functions.text import explode_tokens, ngrams, whitespace_tokens, wor
 from quarry.ml import similarity
 from quarry.ml.textmodels import naive_bayes_scores
 from quarry.reporting import report
+from quarry.operators.relational import splittable
 from quarry.sources.tables import read_table, spread
 
 
@@ -122,7 +123,8 @@ def doc_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))`` for every term of every document."""
     n_docs = read_table(spark, data_dir, "documents").count()
     terms = _doc_terms(spark, data_dir)
-    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Counting tf keeps the column, so both sides share the shuffle of the terms.
+    df = splittable(terms.groupBy("term").agg(F.count("tf").alias("df")))
     return terms.join(df, "term").select("doc_id", "term", "tf",
                                          (F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("tfidf"))
 
@@ -168,11 +170,9 @@ def doc_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str):
     docs = _docs(spark, data_dir)
-    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull()) \
-        .select("doc_id", F.col("quality").alias("label"))
-    train = docs.join(labels, "doc_id").withColumn("label", F.col("label").cast("double"))
-    unlabelled = docs.join(labels, "doc_id", "left_anti")
-    return train, unlabelled
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
+    # A row with a null quality teaches nothing, but its document isn't unlabelled.
+    return docs.join(labels.where(F.col("label").isNotNull()), "doc_id"), docs.join(labels, "doc_id", "left_anti")
 
 
 def _ws_tokens(df: DataFrame) -> DataFrame:
@@ -210,6 +210,13 @@ def text_classifier_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
 
 
+def train_test_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """About 60 % and 40 % of the documents by a hash of their id, so the parts
+    are the same however the rows are partitioned."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    return rows.where(part < 6), rows.where(part >= 6)
+
+
 def doc_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on 60 % of labelled documents,
     scored on the other 40 %."""
@@ -217,7 +224,7 @@ def doc_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull()) \
         .select("doc_id", F.col("quality").alias("label"))
     rows = docs.join(labels, "doc_id")
-    train, test = rows.randomSplit([0.6, 0.4], seed=42)
+    train, test = train_test_parts(rows)
     scored = naive_bayes_scores(train, test, "doc_id", "tokens", "label", smoothing=1.0)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     report("doc_naive_bayes", test_accuracy=acc)
@@ -245,25 +252,25 @@ def doc_nearest_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.jaccard_nearest(sets, "doc_id", "tokens", key, 2)
 
 
-def doc_topics(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 10) -> DataFrame:
-    """Top three terms of each of five LDA topics over term counts."""
+def _topic_model(spark: SparkSession, data_dir: str, k: int, max_iter: int):
+    """A topic model over all terms; every iteration uses all documents."""
     t = _tokens(spark, data_dir).where(F.col("tokens").isNotNull())
-    cv = mlf.CountVectorizer(inputCol="tokens", outputCol="features").fit(t)
+    cv = mlf.CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1).fit(t)
     counts = cv.transform(t)
-    lda = mlcl.LDA(k=k, maxIter=max_iter, seed=42, featuresCol="features").fit(counts)
+    lda = mlcl.LDA(k=k, maxIter=max_iter, seed=42, subsamplingRate=1.0, featuresCol="features").fit(counts)
+    return cv, lda, counts
+
+
+def doc_topics(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 10) -> DataFrame:
+    """Top three terms of each of five LDA topics over term counts."""
+    cv, lda, counts = _topic_model(spark, data_dir, k, max_iter)
     report("doc_topics", log_likelihood=lda.logLikelihood(counts), log_perplexity=lda.logPerplexity(counts))
-    vocab = F.array(*[F.lit(w) for w in cv.vocabulary])
-    topics = lda.describeTopics(3)
-    rows = topics.select(F.col("topic").cast("int"), F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-    return rows.select("topic", F.col("pos").cast("int").alias("term_rank"),
-                       F.get(vocab, F.col("col.termIndices")).alias("term"),
-                       F.col("col.termWeights").cast("double").alias("weight"))
+    top = [(r["topic"], rank, cv.vocabulary[i], float(w)) for r in lda.describeTopics(3).collect()
+           for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
+    return spark.createDataFrame(top, "topic int, term_rank int, term string, weight double")
 
 
 def doc_topic_mixtures(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 10) -> DataFrame:
     """Every document's topic mixture under the same model."""
-    t = _tokens(spark, data_dir).where(F.col("tokens").isNotNull())
-    cv = mlf.CountVectorizer(inputCol="tokens", outputCol="features").fit(t)
-    counts = cv.transform(t)
-    lda = mlcl.LDA(k=k, maxIter=max_iter, seed=42, featuresCol="features").fit(counts)
+    _, lda, counts = _topic_model(spark, data_dir, k, max_iter)
     return lda.transform(counts).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))

@@ -188,9 +188,8 @@ def edit_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is a least-squares line of ``byte_diff`` on the summary
     length, fitted per window of event time from five sums.  An edit in
     window j is scored by the model of the newest window i < j that had
-    edits; edits before the first model get null.  Each model is expanded
-    to the window numbers it serves, which turns the as-of lookup into an
-    equi-join on the window number.
+    edits; edits before the first model get null.  Every edit's own
+    window is a row of the model table, so the model before it is one ``lag`` away.
     """
     e = _edits(spark, data_dir).select("edit_id", "ts", "byte_diff", "summary")
     e = e.withColumn("x", F.coalesce(F.length("summary"), F.lit(0)).cast("double")) \
@@ -200,12 +199,9 @@ def edit_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.regr_intercept("y", "x").alias("icpt"), F.avg("y").alias("my"))
     slope = F.coalesce(F.col("slope"), F.lit(0.0))
     icpt = F.coalesce(F.col("icpt"), F.col("my"))
-    nxt = F.lead("win").over(Window.orderBy("win"))  # one row per window with data
-    models = stats.select(F.col("win").alias("model_win"), slope.alias("slope"), icpt.alias("intercept"),
-                          F.coalesce(nxt, F.col("win") + 1).alias("_next"))
-    serves = models.select("model_win", "slope", "intercept",
-                           F.explode(F.sequence(F.col("model_win") + 1, F.col("_next"))).alias("win"))
-    scored = e.join(serves, "win", "left")
+    model = F.struct(F.col("win").alias("model_win"), slope.alias("slope"), icpt.alias("intercept"))
+    before = F.lag(model).over(Window.orderBy("win"))  # one row per window with data
+    scored = e.join(rel.splittable(stats.select("win", before.alias("m"))), "win", "left").select("*", "m.*")
     return scored.select("edit_id", "ts", "byte_diff",
                          F.timestamp_micros(F.col("model_win") * MODEL_WINDOW_US).alias("model_window_start"),
                          (F.col("intercept") + F.col("slope") * F.col("x")).alias("prediction"))
@@ -243,18 +239,24 @@ SELECT * FROM (VALUES
 
 # ---------------------------------------------------------------- survival
 
+GAP_CHUNK_US = 3_600_000_000
+
+
 def edit_gap_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weibull AFT model of the wait until a page's next edit, with censoring."""
     e = _edits(spark, data_dir)
     first = rel.arg_max(e, ["edit_id"], [-F.unix_micros("received_at")],
                         ["edit_id", "ts", "page_title", "byte_diff", "summary"])
-    first = first.withColumn("_t", F.unix_micros("ts"))
-    last_ts = first.agg(F.max("_t")).first()[0]
-    later = Window.partitionBy("page_title").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
-    nxt = F.min("_t").over(later)
+    first = first.withColumn("_at", F.unix_micros("ts"))
+    last_ts = first.agg(F.max("_at")).first()[0]
+    # The next edit is the running maximum of -time over the edits after this one, latest first.
+    back = -F.col("_at")
+    first = ordered.running_aggregate(first, ["page_title"], [back], F.floor(back / GAP_CHUNK_US), back, "_next",
+                                      how="max", inclusive=False, by_range=True)
+    nxt = -F.col("_next")
     subj = first.select("edit_id", "byte_diff", "summary",
-                        F.when(nxt.isNotNull(), (nxt - F.col("_t")) / 1e6)
-                        .otherwise((F.lit(last_ts) - F.col("_t")) / 1e6).alias("time"),
+                        F.when(nxt.isNotNull(), (nxt - F.col("_at")) / 1e6)
+                        .otherwise((F.lit(last_ts) - F.col("_at")) / 1e6).alias("time"),
                         F.when(nxt.isNotNull(), 1.0).otherwise(0.0).alias("censor"))
     subj = subj.where(F.col("time") > 0).select(
         "edit_id", "time", "censor", (F.col("byte_diff") / 1000.0).alias("f_bytes"),

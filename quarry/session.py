@@ -45,17 +45,18 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    honoured.  Only when the session names no folder (a local run or a test)
-    is a private folder created once and used for the rest of the session.
+    A cluster names it in ``spark.checkpoint.dir`` or with
+    ``SparkContext.setCheckpointDir``.  A local session that names none gets a
+    private folder; on a cluster that is an error, since executors could not
+    see each other's files.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or _LOCAL_ROOTS.get(id(sc._jsc)) or sc.getCheckpointDir())
     if not root:
-        key = id(sc._jsc)
-        if key not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="quarry-work-")
-        root = _LOCAL_ROOTS[key]
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = _LOCAL_ROOTS[id(sc._jsc)] = tempfile.mkdtemp(prefix="quarry-work-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -20,8 +20,9 @@ BATCH_COL = "replay_batch"
 
 def replay_folder(df: DataFrame, order_col: str, n_batches: int, path: str) -> str:
     """Write ``df`` as ``n_batches`` slices of ``order_col``'s range, one
-    folder and one file per slice; returns the folder.  One small aggregate
-    finds the range, and every slice is written by its own task."""
+    folder and one file per slice; returns the folder.  A file stream reads
+    files by their modification time, so the slices are written one after
+    another; choose ``n_batches`` so that a slice suits one task."""
     dtype = df.schema[order_col].dataType.simpleString()
     num = F.unix_micros(F.col(order_col).cast("timestamp")) if dtype.startswith("timestamp") else F.col(order_col)
     d = df.withColumn("_ord", num)
@@ -32,8 +33,11 @@ def replay_folder(df: DataFrame, order_col: str, n_batches: int, path: str) -> s
     else:
         span = float(hi - lo + 1)
         batch = F.least(F.floor((F.col("_ord") - F.lit(lo)) / span * n_batches), F.lit(n_batches - 1)).cast("int")
-    (d.withColumn(BATCH_COL, batch).drop("_ord").repartition(BATCH_COL)
-     .write.mode("overwrite").partitionBy(BATCH_COL).parquet(path))
+    sliced = d.withColumn(BATCH_COL, batch).drop("_ord").persist()
+    for i in range(n_batches):
+        (sliced.where(F.col(BATCH_COL) == i).repartition(1)
+         .write.mode("append").partitionBy(BATCH_COL).parquet(path))
+    sliced.unpersist()
     return path
 
 

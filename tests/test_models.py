@@ -52,7 +52,7 @@ def test_naive_bayes_matches_mllib(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").where(F.col("quality").isNotNull()) \
         .select("doc_id", F.col("quality").cast("double").alias("label"))
     rows = toks.join(labels, "doc_id")
-    train, test = rows.randomSplit([0.6, 0.4], seed=42)
+    train, test = docs.train_test_parts(rows)
     train = train.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
     test = test.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 20).fit(train)

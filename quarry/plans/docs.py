@@ -123,8 +123,8 @@ def doc_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))`` for every term of every document."""
     n_docs = read_table(spark, data_dir, "documents").count()
     terms = _doc_terms(spark, data_dir)
-    # Counting tf keeps the column, so both sides share the shuffle of the terms.
-    df = splittable(terms.groupBy("term").agg(F.count("tf").alias("df")))
+    # Reading tf on this side too lets both sides share one tokenization and shuffle.
+    df = splittable(terms.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df")))
     return terms.join(df, "term").select("doc_id", "term", "tf",
                                          (F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("tfidf"))
 
@@ -233,19 +233,14 @@ def doc_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- similarity and topics
 
-def _token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tokens(spark, data_dir).select("doc_id", F.array_distinct("tokens").alias("tokens")) \
-        .where(F.col("tokens").isNotNull())
-
-
 def doc_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document pairs whose word sets are closer than Jaccard distance 0.6."""
-    return similarity.jaccard_pairs(_token_sets(spark, data_dir), "doc_id", "tokens", 0.6, names=("doc_a", "doc_b"))
+    return similarity.jaccard_pairs(_tokens(spark, data_dir), "doc_id", "tokens", 0.6, names=("doc_a", "doc_b"))
 
 
 def doc_nearest_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two documents nearest to the first document that has any word."""
-    sets = _token_sets(spark, data_dir).where(F.size("tokens") > 0)
+    sets = _tokens(spark, data_dir).where(F.size("tokens") > 0)
     key = sets.agg(F.min("doc_id")).first()[0]
     if key is None:
         return spark.createDataFrame([], "doc_id bigint, distance double")

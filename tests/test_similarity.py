@@ -11,7 +11,7 @@ from quarry.plans import docs, vectors
 
 def test_jaccard_pairs_against_brute_force(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
-    sets = {r["doc_id"]: set(r["tokens"]) for r in docs._token_sets(spark, d).collect() if r["tokens"]}
+    sets = {r["doc_id"]: set(r["tokens"]) for r in docs._tokens(spark, d).collect() if r["tokens"]}
     got = {(r["doc_a"], r["doc_b"]): r["distance"] for r in docs.doc_similar_pairs(spark, d).collect()}
     true = {}
     for a, b in itertools.combinations(sorted(sets), 2):
@@ -47,10 +47,9 @@ def test_euclidean_pairs_against_brute_force(spark, small_dir):
 def test_minhash_signature_shape(spark):
     # Made-up token sets: two identical, one disjoint.
     df = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["z"])], "id long, tokens array<string>")
-    sig = similarity.minhash_signatures(df, "id", "tokens", 4, 2)
-    rows = sig.collect()
-    assert len(rows) == 12
-    by = {(r["id"], r["band"]): r["bucket"] for r in rows}
-    assert all(by[(1, j)] == by[(2, j)] for j in range(4))
+    rows = similarity.minhash_signatures(similarity.stored_sets(df, "id", "tokens"), "id", 4, 2).collect()
+    by = {i: {r["bucket"] for r in rows if r["id"] == i} for i in (1, 2, 3)}
+    assert [len(by[i]) for i in (1, 2, 3)] == [4, 4, 4]
+    assert by[1] == by[2] and not by[1] & by[3]
     pairs = similarity.jaccard_pairs(df, "id", "tokens", 0.6, 4, 2).collect()
     assert [(r["id_a"], r["id_b"], r["distance"]) for r in pairs] == [(1, 2, 0.0)]

@@ -13,8 +13,8 @@ def roc_points(scored: DataFrame, score: str, label: str, resolution: int = 4096
 
     Rows are first counted per distinct score (partial aggregation), and the
     cumulative counts over falling thresholds come from a chunked running
-    sum, so no single task sees all scores.  The curve starts at
-    ``(+inf, 0, 0)``; its last point is ``(1, 1)``.
+    sum, so no single task sees all scores.  The last point is ``(1, 1)``; the
+    starting point ``(0, 0)`` has no threshold and is left out.
     """
     per = (scored.groupBy(F.col(score).alias("threshold"))
            .agg(F.sum(F.col(label).cast("long")).alias("pos"), F.count(F.lit(1)).alias("n")))
@@ -28,12 +28,9 @@ def roc_points(scored: DataFrame, score: str, label: str, resolution: int = 4096
     precision = F.when(tp + fp > 0, tp / (tp + fp)).otherwise(0.0)
     recall = tp / p_all if p_all else F.lit(0.0)
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(0.0)
-    curve = cum.select(F.col("threshold").cast("double").alias("threshold"),
-                       (fp / neg_all if neg_all else F.lit(0.0)).alias("fpr"),
-                       (tp / p_all if p_all else F.lit(0.0)).alias("tpr"), f1.alias("f1"))
-    spark = scored.sparkSession
-    start = spark.createDataFrame([(float("inf"), 0.0, 0.0, 0.0)], "threshold double, fpr double, tpr double, f1 double")
-    return start.unionByName(curve)
+    return cum.select(F.col("threshold").cast("double").alias("threshold"),
+                      (fp / neg_all if neg_all else F.lit(0.0)).alias("fpr"),
+                      (tp / p_all if p_all else F.lit(0.0)).alias("tpr"), f1.alias("f1"))
 
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> float:

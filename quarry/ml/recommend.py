@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.reporting import report
+from quarry.session import new_work_dir
+
+
+def dense_ids(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """``column, out``: a number from 0 for every distinct value, since the
+    factorisation takes ids of 32 bits only.  The numbers are stored, so they
+    stay the same when a task runs again."""
+    path = new_work_dir(rows.sparkSession, "dense-ids")
+    place = F.monotonically_increasing_id()  # the task's number in the upper bits, the row's in the lower 33
+    (rows.select(column).where(F.col(column).isNotNull()).distinct()
+     .select(column, F.shiftright(place, 33).alias("task"), place.bitwiseAND((1 << 33) - 1).alias("row")).write.parquet(path))
+    stored = rows.sparkSession.read.parquet(path)
+    before = F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = stored.groupBy("task").agg(F.count(F.lit(1)).alias("n")).select("task", before.alias("before"))
+    return stored.join(F.broadcast(tasks), "task").select(column, (F.col("before") + F.col("row")).cast("int").alias(out))
 
 
 def fit(train: DataFrame, user: str, item: str, rating: str, rank: int, max_iter: int, reg: float,

@@ -9,8 +9,10 @@ from quarry.functions.text import tuple_text
 from quarry.operators import ordered
 from quarry.operators import relational as rel
 from quarry.operators.triggers import delta_trigger_max_parallel
+from quarry.session import new_work_dir
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
+from quarry.streaming import runner, state
 from quarry.streaming.windows import window_start_ms
 
 READING_ORDER = ["ts_ms", "distance", "speed"]
@@ -61,6 +63,61 @@ def car_top_speed(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms")
 
 
+AVERAGE_STEPS = 4
+
+
+def stream_count_window_average(spark: SparkSession, data_dir: str, steps: int = AVERAGE_STEPS) -> DataFrame:
+    """``speed_pair_average`` over a stream of readings that comes in several
+    steps; a half-filled block waits in the state for the next one."""
+    work = new_work_dir(spark, "speed-averages")
+    readings = _readings(spark, data_dir)
+
+    def go_on() -> None:
+        stream = spark.readStream.schema(readings.schema).parquet(f"{work}/readings")
+        averages = state.count_window_averages(stream, "car_id", READING_ORDER, "speed", 2, "block", "avg_speed")
+        runner.drain(averages, f"{work}/checkpoint", sink_path=f"{work}/averages")
+
+    runner.replay_steps(readings, "ts_ms", steps, f"{work}/readings", go_on)
+    return spark.read.schema("car_id int, block long, avg_speed long").parquet(f"{work}/averages")
+
+
+STREAM_COUNT_WINDOW_AVERAGE_SQL = SPEED_PAIR_AVERAGE_SQL
+
+
+FORECAST_MS = 5_000
+
+
+def car_distance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's distance as foretold by its car's newest earlier line.
+
+    A line of distance over time is fitted to each car's readings of every
+    five seconds, if they have two times or more.  A reading is foretold by the
+    latest such window before its own; null where there is none.
+    """
+    r = _readings(spark, data_dir).select("car_id", "ts_ms", "distance", F.floor(F.col("ts_ms") / FORECAST_MS).alias("win"))
+    since = F.col("ts_ms") - F.col("win") * FORECAST_MS  # small numbers keep the fit exact
+    fits = r.withColumn("since", since).groupBy("car_id", "win").agg(
+        F.regr_slope("distance", "since").alias("slope"), F.regr_intercept("distance", "since").alias("start"),
+        (F.min("ts_ms") < F.max("ts_ms")).alias("fitted"))
+    line = F.when(F.col("fitted"), F.struct("win", "slope", "start"))
+    newest = ordered.running_aggregate(fits, ["car_id"], [F.col("win")], F.floor(F.col("win") / FORECAST_CHUNK), line, "line",
+                                       how="max", inclusive=False).select("car_id", "win", "line")
+    foretold = F.col("line.start") + F.col("line.slope") * (F.col("ts_ms") - F.col("line.win") * FORECAST_MS)
+    return r.join(newest, ["car_id", "win"]).select("car_id", "ts_ms", "distance", foretold.alias("predicted_distance"))
+
+
+#: Windows that one task scans for the newest line, at most.
+FORECAST_CHUNK = 1_000
+
+CAR_DISTANCE_FORECAST_SQL = """
+WITH r AS (SELECT car_id, ts_ms, distance, ts_ms // 5000 AS w FROM car_readings),
+m AS (SELECT car_id, w, regr_slope(distance, ts_ms - w * 5000) AS slope, regr_intercept(distance, ts_ms - w * 5000) AS start
+      FROM r GROUP BY car_id, w HAVING min(ts_ms) < max(ts_ms))
+SELECT r.car_id, r.ts_ms, r.distance, m.start + m.slope * (r.ts_ms - m.w * 5000) AS predicted_distance
+FROM r ASOF LEFT JOIN m ON r.car_id = m.car_id AND r.w > m.w
+"""
+
+
 PAIR_BOUND = 100
 PAIR_MAX_STEPS = 1000
 

@@ -3,7 +3,7 @@ classifiers, near-duplicate search and topics."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml import classification as mlc
 from pyspark.ml import clustering as mlcl
 from pyspark.ml import feature as mlf
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from quarry.functions.text import explode_tokens, ngrams, whitespace_tokens, words
 from quarry.ml import similarity
 from quarry.ml.textmodels import naive_bayes_scores
-from quarry.reporting import report
 from quarry.operators.relational import splittable
-from quarry.sources.tables import read_table, spread
+from quarry.plans.topics import copy_stream
+from quarry.reporting import report
+from quarry.session import new_work_dir
+from quarry.sources.files import scan_records, write_records
+from quarry.sources.tables import read_table, spread, stream_table
+from quarry.streaming.runner import drain
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,17 +183,44 @@ def _ws_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.coalesce(whitespace_tokens("text"), F.array().cast("array<string>")))
 
 
-def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality predicted for unlabelled documents by a hashed-token logistic model."""
-    train, unlabelled = _labelled(spark, data_dir)
+def fit_quality_model(train: DataFrame, job: str) -> PipelineModel:
+    """A logistic model over hashed tokens of ``text``, fitted to ``label``."""
     pipe = Pipeline(stages=[mlf.HashingTF(inputCol="tokens", outputCol="features", numFeatures=1000),
                             mlc.LogisticRegression(maxIter=10, regParam=0.001)])
     model = pipe.fit(_ws_tokens(train))
-    p1 = F.get(vector_to_array("probability"), 1)
     train_acc = model.transform(_ws_tokens(train)).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    report("text_classifier", train_accuracy=train_acc)
-    return model.transform(_ws_tokens(unlabelled)).select("doc_id", p1.alias("probability"),
-                                                          F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
+    report(job, train_accuracy=train_acc)
+    return model
+
+
+def predict_quality(model: PipelineModel, rows: DataFrame, ids: list[str]) -> DataFrame:
+    """``ids, probability, prediction`` for a table or a stream with ``text``."""
+    p1 = F.get(vector_to_array("probability"), 1)
+    return model.transform(_ws_tokens(rows)).select(*ids, p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality predicted for unlabelled documents by a hashed-token logistic model."""
+    train, unlabelled = _labelled(spark, data_dir)
+    return predict_quality(fit_quality_model(train, "text_classifier"), unlabelled, ["doc_id"])
+
+
+def line_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every line of the text topic, by a model trained on the
+    labelled documents and stored before the stream starts."""
+    work = new_work_dir(spark, "line-quality")
+    fit_quality_model(_labelled(spark, data_dir)[0], "line_quality_stream").write().save(f"{work}/model")
+    return score_lines(spark, stream_table(spark, data_dir, "log_records"), f"{work}/model", f"{work}/scores", f"{work}/checkpoint")
+
+
+def score_lines(spark: SparkSession, records: DataFrame, model_path: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Score the text topic's records of a stream with a stored model, and
+    return all scores in ``out_path``.  A later call with the same checkpoint goes
+    on where this one stopped, without losing or repeating a record."""
+    lines = copy_stream(records).withColumn("text", F.col("value").cast("string"))
+    scores = predict_quality(PipelineModel.load(model_path), lines, ["partition", "offset"])
+    drain(scores, checkpoint, sink_path=out_path)
+    return spark.read.schema(scores.schema).parquet(out_path)
 
 
 def text_classifier_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,3 +300,17 @@ def doc_topic_mixtures(spark: SparkSession, data_dir: str, k: int = 5, max_iter:
     """Every document's topic mixture under the same model."""
     _, lda, counts = _topic_model(spark, data_dir, k, max_iter)
     return lda.transform(counts).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
+
+
+# ---------------------------------------------------------------- exchange as text
+
+def scan_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents written as headerless ``|``-separated text and read back
+    with declared types, to show that nothing is lost on the way."""
+    path = new_work_dir(spark, "document-text")
+    docs = read_table(spark, data_dir, "documents")
+    write_records(docs, path)
+    return scan_records(spark, path, docs.schema)
+
+
+SCAN_CSV_ROUND_TRIP_SQL = "SELECT doc_id, text, lang, source, n_chars FROM documents"

@@ -177,6 +177,28 @@ def edit_pane_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panes.select("window_start_ms", "page_title", "fire_ms", "growing", "shrinking")
 
 
+def edit_early_panes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each 10 ms window of edits holds at every millisecond until it closes.
+
+    A pane has all edits of its window before ``fire_time``; the pane at the
+    window's end has them all.
+    """
+    e = _edits(spark, data_dir).select("edit_id", F.floor(F.unix_micros("ts") / 1000).cast("long").alias("ms"))
+    panes = e.select("edit_id", win.window_start_ms(F.col("ms"), PANE_SIZE_MS).alias("start"),
+                     F.explode(win.pane_ticks(F.col("ms"), PANE_SIZE_MS, PANE_EVERY_MS)).alias("fire"))
+    return panes.groupBy("start", "fire").agg(F.sort_array(F.collect_list("edit_id")).alias("edit_ids")).select(
+        F.timestamp_millis("start").alias("window_start"), F.timestamp_millis("fire").alias("fire_time"), "edit_ids")
+
+
+EDIT_EARLY_PANES_FIXED_SQL = """
+WITH e AS (SELECT edit_id, epoch_us(ts) // 1000 AS ms FROM wiki_edits),
+p AS (SELECT edit_id, ms - ms % 10 AS start, unnest(range(ms + 1, ms - ms % 10 + 11)) AS fire FROM e)
+SELECT make_timestamp(start * 1000)::TIMESTAMPTZ AS window_start, make_timestamp(fire * 1000)::TIMESTAMPTZ AS fire_time,
+       list_sort(list(edit_id)) AS edit_ids
+FROM p GROUP BY start, fire
+"""
+
+
 # ---------------------------------------------------------------- model refresh
 
 MODEL_WINDOW_US = 5_000_000

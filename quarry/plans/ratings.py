@@ -11,36 +11,34 @@ from quarry.sources.tables import read_table
 RANK, MAX_ITER, REG, SEED = 10, 5, 0.01, 42
 
 
-def _split(spark: SparkSession, data_dir: str):
-    r = read_table(spark, data_dir, "ratings").select(
-        F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("movie"),
-        F.col("rating").cast("float").alias("rating"))
-    return r.randomSplit([0.8, 0.2], seed=SEED)
-
-
 def _model(spark: SparkSession, data_dir: str):
-    train, test = _split(spark, data_dir)
-    return recommend.fit(train, "user", "movie", "rating", RANK, MAX_ITER, REG, SEED), train, test
+    """The model of 80 % of the ratings, both parts, and the numbers that
+    stand for users and movies in it."""
+    ratings = read_table(spark, data_dir, "ratings").select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
+    users, movies = recommend.dense_ids(ratings, "user_id", "user"), recommend.dense_ids(ratings, "movie_id", "movie")
+    train, test = (part.join(users, "user_id").join(movies, "movie_id") for part in ratings.randomSplit([0.8, 0.2], seed=SEED))
+    return recommend.fit(train, "user", "movie", "rating", RANK, MAX_ITER, REG, SEED), train, test, users, movies
 
 
 def rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set predictions of an ALS model fitted on 80 % of ratings."""
-    model, train, test = _model(spark, data_dir)
+    model, train, test, _, _ = _model(spark, data_dir)
     pred = recommend.test_predictions(model, test, train, "rating", "rating_model_rmse")
-    return pred.select(F.col("user").cast("long").alias("user_id"), F.col("movie").cast("long").alias("movie_id"),
-                       "rating", F.col("prediction").cast("float").alias("prediction"))
+    return pred.select("user_id", "movie_id", "rating", F.col("prediction").cast("float").alias("prediction"))
 
 
 def movie_picks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scoring movies for every user."""
-    model, _, _ = _model(spark, data_dir)
-    return recommend.top_k(model, 10, True, "user_id", "movie_id")
+    model, _, _, users, movies = _model(spark, data_dir)
+    picks = recommend.top_k(model, 10, True, "user", "movie")
+    return picks.join(users, "user").join(movies, "movie").select("user_id", "rank", "movie_id", "score")
 
 
 def audience_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users predicted to rate each movie highest."""
-    model, _, _ = _model(spark, data_dir)
-    return recommend.top_k(model, 10, False, "movie_id", "user_id")
+    model, _, _, users, movies = _model(spark, data_dir)
+    picks = recommend.top_k(model, 10, False, "movie", "user")
+    return picks.join(users, "user").join(movies, "movie").select("movie_id", "rank", "user_id", "score")
 
 
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -21,16 +21,6 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _embeddings(spark, data_dir).where(F.col("label").isNotNull())
 
 
-def planted_label(embedding: str = "embedding", slots: int = 8):
-    """1 when the sum of the first ``slots`` elements is positive, else 0."""
-    head = F.slice(F.col(embedding), 1, slots)
-    return F.when(F.aggregate(head, F.lit(0.0), lambda a, x: a + x) > 0, 1).otherwise(0)
-
-
-def _planted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _embeddings(spark, data_dir).withColumn("label", planted_label())
-
-
 # ---------------------------------------------------------------- transforms
 
 def vec_binarize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,18 +162,6 @@ def vec_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classifiers
 
-def clf_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elastic-net logistic model of the planted label; probabilities per row."""
-    return classify.logistic(_planted(spark, data_dir), "vec_id", "embedding", "label",
-                             max_iter=10, reg=0.3, elastic_net=0.8, job="clf_logistic")
-
-
-def clf_logistic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC curve with the F-measure of every threshold."""
-    return classify.logistic_summary(_planted(spark, data_dir), "vec_id", "embedding", "label",
-                                     max_iter=10, reg=0.3, elastic_net=0.8, job="clf_logistic_summary")
-
-
 def clf_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net softmax model of the ten classes."""
     return classify.multinomial(_labelled(spark, data_dir), "vec_id", "embedding", "label",
@@ -202,24 +180,12 @@ def clf_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
                               train_share=0.7, seed=42, job="clf_random_forest")
 
 
-def clf_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten boosting rounds on the planted binary label, 70 % training."""
-    return classify.tree_flow(_planted(spark, data_dir), "vec_id", "embedding", "label", "boosted",
-                              train_share=0.7, seed=42, job="clf_boosted_trees")
-
-
 def clf_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron with hidden layers 5 and 4, trained on 60 % of rows."""
     return classify.perceptron(_labelled(spark, data_dir), "vec_id", "embedding", "label", hidden=(5, 4),
                                block_size=128, seed=1234, max_iter=100, train_share=0.6, job="clf_perceptron")
 
 
-def clf_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hinge-loss linear classifier of the planted label on all rows."""
-    return classify.linear_svm(_planted(spark, data_dir), "vec_id", "embedding", "label",
-                               max_iter=10, reg=0.1, job="clf_linear_svm")
-
-
 def clf_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logistic model per class, 80 % training, scored on the rest."""
     return classify.one_vs_rest(_labelled(spark, data_dir), "vec_id", "embedding", "label",

@@ -3,6 +3,7 @@ and tuple text, as tables or as streams."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +71,39 @@ def write_key_value_text(df: DataFrame, key: str, value: str, path: str, mode: s
     """One ``key value`` line per row, as Hadoop text output writes it."""
     df.select(F.concat_ws(" ", F.col(key).cast("string"), F.col(value).cast("string")).alias("value")) \
         .write.mode(mode).text(path)
+
+
+# In record text a backslash begins one of these escapes, and ``\N`` is null.
+_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+_NULL = "\\N"
+
+
+def write_records(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:
+    """Delimited text that keeps every value: null and empty text differ, and
+    line breaks, separators and backslashes within text are escaped, so one
+    line is one record and large files can be read in parts."""
+    def field(name: str):
+        text = F.col(name).cast("string")
+        for plain, escaped in (*_ESCAPES, (sep, "\\p")):
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.coalesce(text, F.lit(_NULL))
+
+    line = F.array_join(F.array(*map(field, df.columns)), sep)
+    df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
+
+
+def scan_records(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
+    """Read what ``write_records`` wrote, with declared types.  A record with
+    another number of fields, or a value that isn't of its type, fails the read."""
+    fields = F.split(F.col("value"), re.escape(sep), -1)
+    checked = F.when(F.size(fields) == len(schema), fields).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(schema)} fields: "), F.col("value"))))
+
+    def value(i: int, dtype: T.DataType):
+        text = F.when(F.col("fields")[i] != _NULL, F.col("fields")[i])
+        for plain, escaped in ((sep, "\\p"), *reversed(_ESCAPES)):
+            text = F.replace(text, F.lit(escaped), F.lit(plain))
+        return text.cast(dtype)
+
+    lines = spark.read.option("lineSep", "\n").text(path).select(checked.alias("fields"))
+    return lines.select(*[value(i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])

@@ -63,16 +63,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as an unbounded stream of the files that appear for it.
+    """Read one table as an unbounded stream of its files.
 
-    The file source watches ``data_dir`` and only admits files named after
-    the table, so new files written beside the table join the stream.
+    New files that are written beside the table, or into its folder, join the stream.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

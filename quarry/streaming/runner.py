@@ -11,29 +11,39 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "replay_batch"
 
 
+def _slice_number(df: DataFrame, order_col: str, n: int) -> Column:
+    """Which of ``n`` equal parts of ``order_col``'s range a row lies in."""
+    dtype = df.schema[order_col].dataType.simpleString()
+    at = F.unix_micros(F.col(order_col).cast("timestamp")) if dtype.startswith("timestamp") else F.col(order_col)
+    lo, hi = df.agg(F.min(at), F.max(at)).first()
+    if lo is None:
+        return F.lit(0)
+    return F.least(F.floor((at - F.lit(lo)) / float(hi - lo + 1) * n), F.lit(n - 1)).cast("int")
+
+
+def replay_steps(df: DataFrame, order_col: str, n: int, path: str, run: Callable[[], None]) -> None:
+    """Let ``df`` arrive in ``path`` in ``n`` slices of ``order_col``'s range, and
+    call ``run`` after each, which drains a stream over ``path``.  A slice is written by
+    as many tasks as it needs, and all of it is one increment."""
+    number = _slice_number(df, order_col, n)
+    for i in range(n):
+        df.where(number == i).write.mode("append").parquet(path)
+        run()
+
+
 def replay_folder(df: DataFrame, order_col: str, n_batches: int, path: str) -> str:
     """Write ``df`` as ``n_batches`` slices of ``order_col``'s range, one
     folder and one file per slice; returns the folder.  A file stream reads
     files by their modification time, so the slices are written one after
     another; choose ``n_batches`` so that a slice suits one task."""
-    dtype = df.schema[order_col].dataType.simpleString()
-    num = F.unix_micros(F.col(order_col).cast("timestamp")) if dtype.startswith("timestamp") else F.col(order_col)
-    d = df.withColumn("_ord", num)
-    bounds = d.agg(F.min("_ord").alias("lo"), F.max("_ord").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        batch = F.lit(0)
-    else:
-        span = float(hi - lo + 1)
-        batch = F.least(F.floor((F.col("_ord") - F.lit(lo)) / span * n_batches), F.lit(n_batches - 1)).cast("int")
-    sliced = d.withColumn(BATCH_COL, batch).drop("_ord").persist()
+    sliced = df.withColumn(BATCH_COL, _slice_number(df, order_col, n_batches)).persist()
     for i in range(n_batches):
         (sliced.where(F.col(BATCH_COL) == i).repartition(1)
          .write.mode("append").partitionBy(BATCH_COL).parquet(path))

@@ -64,3 +64,13 @@ def test_reduce_by_key_and_flat_map(spark, small_dir):
     sq = udf.register_scalar(spark, "token_count", lambda s: s.fillna("").str.split().str.len(), "long")
     total = docs.select(F.call_udf("token_count", F.col("text")).alias("n")).agg(F.sum("n")).first()[0]
     assert total == sum(len(r["text"].split()) for r in docs.collect() if r["text"])
+
+
+def test_records_keep_every_text(spark, tmp_path):
+    texts = [None, "", " ", "\\N", "\\", "a|b", "\\p|", "x\ny\r\nz\r", '"quoted", "twice"', "tab\t", "\\n\n\\s", "é\u2028\U0001f600 "]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "id long, text string, n int")
+    files.write_records(rows, f"{tmp_path}/records")
+    assert sorted(map(tuple, files.scan_records(spark, f"{tmp_path}/records", rows.schema).collect())) == [(i, t, None) for i, t in enumerate(texts)]
+    spark.createDataFrame([("1|short",)], "value string").write.text(f"{tmp_path}/short")
+    with pytest.raises(Exception, match="expected 3 fields"):
+        files.scan_records(spark, f"{tmp_path}/short", rows.schema).collect()

@@ -3,18 +3,27 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.ml import classify
 from quarry.ml import gradient as gd
 from quarry.plans import docs, images, lines, ratings, vectors, web
 from quarry.reporting import last_report
 
 
-def test_logistic_probabilities_and_predictions(spark, small_dir):
-    rows = vectors.clf_logistic(spark, small_dir).collect()
-    assert rows and all(0 <= r["probability"] <= 1 for r in rows)
-    assert all(r["prediction"] == (1 if r["probability"] > 0.5 else 0) for r in rows)
-    assert len(last_report("clf_logistic")["coefficients"]) == 64
+@pytest.fixture(scope="module")
+def two_classes(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400, 3))
+    return spark.createDataFrame([(i, r.tolist(), int(r[0] + 0.3 * r[2] > 0)) for i, r in enumerate(x)], "id long, x array<double>, label int")
+
+
+def test_logistic_probabilities_and_predictions(two_classes):
+    rows = classify.logistic(two_classes, "id", "x", "label", 10, 0.01, 0.5, job="two_classes").collect()
+    assert len(rows) == 400 and all(r.prediction == (r.probability > 0.5) for r in rows)
+    assert sum(r.prediction == r.label for r in rows) > 380
+    assert len(last_report("two_classes")["coefficients"]) == 3
 
 
 def test_kmeans_assigns_nearest_centre(spark, small_dir):
@@ -36,11 +45,16 @@ def test_tree_flow_parts_and_error(spark, small_dir):
     assert math.isclose(err, last_report("clf_decision_tree")["test_error"])
 
 
-def test_roc_curve_runs_from_origin(spark, small_dir):
-    rows = sorted(vectors.clf_logistic_summary(spark, small_dir).collect(), key=lambda r: -r["threshold"])
-    assert (rows[0]["fpr"], rows[0]["tpr"]) == (0.0, 0.0)
-    assert (rows[-1]["fpr"], rows[-1]["tpr"]) == (1.0, 1.0)
-    assert all(a["fpr"] <= b["fpr"] and a["tpr"] <= b["tpr"] for a, b in zip(rows, rows[1:]))
+def test_curve_has_one_row_per_probability(two_classes):
+    args = "id", "x", "label", 10, 0.01, 0.5
+    scored = classify.logistic(two_classes, *args).collect()
+    curve = classify.logistic_summary(two_classes, *args).collect()
+    assert sorted(r.threshold for r in curve) == sorted({r.probability for r in scored})
+    ones = sum(r.label for r in scored)
+    for r in curve:
+        hit = [s.label for s in scored if s.probability >= r.threshold]
+        assert math.isclose(r.tpr, sum(hit) / ones) and math.isclose(r.fpr, (len(hit) - sum(hit)) / (400 - ones))
+        assert math.isclose(r.f1, 2 * sum(hit) / (len(hit) + ones))
 
 
 def test_naive_bayes_matches_mllib(spark, small_dir):
@@ -123,3 +137,14 @@ def test_resize_keeps_64_pixel_images(spark):
     small = np.arange(2 * 2 * 3, dtype=float).reshape(2, 2, 3)
     out = bilinear_resize(small, 4, 4)
     assert out.shape == (4, 4, 3) and out.min() >= small.min() and out.max() <= small.max()
+
+
+def test_rating_ids_may_have_64_bits(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(2 ** 40 + u, 2 ** 35 + m, float(1 + (u + m) % 5), 0) for u in range(30) for m in range(20) if rng.random() < 0.7]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating float, rated_at long").write.parquet(f"{tmp_path}/ratings.parquet")
+    known = {r[:2] for r in rows}
+    tested = ratings.rating_model_rmse(spark, str(tmp_path)).collect()
+    assert tested and {(r.user_id, r.movie_id) for r in tested} <= known
+    picks = ratings.movie_picks_per_user(spark, str(tmp_path)).collect()
+    assert {r.user_id for r in picks} == {r[0] for r in rows} and {r.movie_id for r in picks} <= {r[1] for r in rows}

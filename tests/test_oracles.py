@@ -38,7 +38,7 @@ ODD = ["web.weblog_analysis", "web.word_count", "web.rank_impute", "web.visit_ra
        "edits.edit_bytes_per_user", "links.connected_components", "links.triangle_enumeration", "links.page_rank",
        "topics.topic_decode", "topics.visit_partition_routing", "topics.line_split_to_topic",
        "topics.line_word_counts_changelog", "topics.line_word_counts_complete", "cars.speed_pair_average",
-       "cars.car_fastest_reading", "posts.post_fields", "posts.post_json_paths", "docs.doc_tfidf",
+       "cars.car_fastest_reading", "posts.post_fields", "posts.post_json_paths", "docs.doc_tfidf", "docs.scan_csv_round_trip", "cars.car_distance_forecast", "cars.stream_count_window_average", "edits.edit_early_panes_fixed",
        "lines.segment_index", "lines.line_category_index", "vectors.vec_bucketize"]
 
 

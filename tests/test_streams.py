@@ -126,3 +126,38 @@ def test_stream_running_sums_and_count_windows_equal_tables(spark, small_dir):
     runner.drain(avgs, f"{work}/ck2", sink_path=f"{work}/avgs")
     got = spark.read.parquet(f"{work}/avgs").select("car_id", "block", "avg_speed")
     assert_same(got.toArrow(), cars.speed_pair_average(spark, small_dir).toArrow())
+
+
+def test_line_scores_go_on_after_a_restart(spark, small_dir, tmp_path):
+    from quarry.plans import docs
+    train = docs._labelled(spark, small_dir)[0]
+    docs.fit_quality_model(train, "restart_test").write().save(f"{tmp_path}/model")
+    records = read_table(spark, small_dir, "log_records")
+    for rest in (0, 1):  # records that came before come again in the second part
+        records.where((F.col("offset") % 2 == rest) | (F.col("offset") < 20)).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/in")
+        got = docs.score_lines(spark, stream, f"{tmp_path}/model", f"{tmp_path}/out", f"{tmp_path}/checkpoint").collect()
+    want = topics.text_lines(records).select("partition", "offset").collect()
+    assert sorted((r.partition, r.offset) for r in got) == sorted((r.partition, r.offset) for r in want)
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in got)
+
+
+def test_service_answers_in_and_out_of_order():
+    import time
+
+    import pytest
+
+    from quarry.streaming.services import answers
+
+    def slow_first(n):
+        time.sleep(0.3 if n == 0 else 0.01)
+        return -n
+
+    assert list(answers(list(range(50)), slow_first, 5)) == [(i, -i) for i in range(50)]
+    loose = list(answers(list(range(50)), slow_first, 5, ordered=False))
+    assert sorted(loose) == [(i, -i) for i in range(50)] and loose[0][0] != 0
+    for ordered in (True, False):
+        with pytest.raises(TimeoutError):
+            list(answers([1, 0, 2], slow_first, 5, 0.1, ordered))
+        with pytest.raises(ZeroDivisionError):
+            list(answers([1, 0], lambda n: 1 // n, 5, ordered=ordered))

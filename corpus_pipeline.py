@@ -36,13 +36,15 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Choose documents by target weights.  Adds ``domain``, ``n_tokens`` and
     ``copies`` (how often a document is used); columns of these names are replaced."""
-    sized = (docs.withColumn("domain", mixing.source_domain(F.col("source")))
-             .withColumn("n_tokens", mixing.count_tokens(F.col("text"))))
+    placed = docs.withColumn("domain", mixing.source_domain(F.col("source")))
     path = new_work_dir(spark, "token-counts")
-    sized.select("doc_id", "n_tokens", *mixing.LEVELS).write.parquet(path)
+    tokens = mixing.count_tokens(F.col("text")).alias("n_tokens")
+    placed.select("doc_id", tokens, *mixing.LEVELS).write.parquet(path)
     plan = mixing.plan_mix(spark.read.parquet(path), mixing.LEVELS, mixing.WEIGHTS, mixing.BUDGET_SHARE,
                            mixing.MAX_EPOCHS, mixing.SEED)
-    return mixing.mix_documents(sized, plan, mixing.LEVELS, mixing.SEED)
+    # Only the chosen texts are counted again for the result.
+    chosen = mixing.mix_documents(placed.where(mixing.has_tokens(F.col("text"))), plan, mixing.LEVELS, mixing.SEED)
+    return chosen.select(*[c for c in docs.columns if c not in ("domain", "n_tokens", "copies")], "domain", tokens, "copies")
 
 
 STAGES = [

@@ -132,15 +132,21 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def has_tokens(text: Column) -> Column:
+    """Whether ``count_tokens`` is above 0, without reading on after the first."""
+    return text.rlike(r"\S")
+
+
 def mix_documents(docs: DataFrame, plan: DataFrame, levels: Sequence[str], seed: int) -> DataFrame:
     """The chosen documents with ``copies``, how often each is taken.
 
-    Equal ids in a leaf are taken or left together.  Documents without tokens are never taken.
+    Equal ids in a leaf are taken or left together.  ``docs`` should hold no
+    documents without tokens: they would be taken like any other.
     """
     chosen = plan.select(*levels, F.col("epochs").alias("_mix_epochs"), F.col("cut").alias("_mix_cut"))
     more = order_value(seed, "_mix_epochs") <= F.coalesce("_mix_cut", F.lit(-(1 << 63)))
     return (_same(docs, chosen, levels).withColumn("copies", F.col("_mix_epochs") + more.cast("int"))
-            .where("copies > 0 and n_tokens > 0").drop("_mix_epochs", "_mix_cut"))
+            .where("copies > 0").drop("_mix_epochs", "_mix_cut"))
 
 
 def mix_to_weights(docs: DataFrame, levels: Sequence[str] = LEVELS, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
@@ -149,8 +155,10 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = LEVELS, weights: Map
 
     ``docs`` has ``doc_id``, ``n_tokens`` and the levels; it is read several times, so
     it should be a stored table.  Null level values form a node of their own.
+    Documents without tokens are never taken.
     """
-    return mix_documents(docs, plan_mix(docs, levels, weights, budget_share, max_epochs, seed), levels, seed)
+    plan = plan_mix(docs, levels, weights, budget_share, max_epochs, seed)
+    return mix_documents(docs.where("n_tokens > 0"), plan, levels, seed)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

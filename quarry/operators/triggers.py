@@ -63,6 +63,10 @@ def delta_trigger_max(df: DataFrame, key: str, ts: str, position: str, value: st
 
 # ---------------------------------------------------------------- parallel form
 
+#: Rows of one key that one task follows at a time.
+PART_ROWS = 1 << 14
+
+
 def _cut(df: DataFrame) -> DataFrame:
     from quarry.session import work_root
     work_root(df.sparkSession)
@@ -114,81 +118,106 @@ def _exceed_threshold(delta: float):
     return threshold
 
 
+def _follow(pdf: pd.DataFrame, key: str, part_rows: int) -> pd.DataFrame:
+    """Where following ``_j`` from each row first leaves the row's part."""
+    low = int(pdf["_part"].iloc[0]) * part_rows
+    jump = np.full(part_rows, -1, dtype=np.int64)
+    jump[pdf["_idx"].to_numpy() - low] = pdf["_j"].to_numpy()
+    while True:  # each pass doubles the distance covered
+        inside = np.flatnonzero((jump >= 0) & (jump < low + part_rows))
+        if not len(inside):
+            break
+        jump[inside] = jump[jump[inside] - low]
+    left = np.flatnonzero(jump >= 0)
+    return pd.DataFrame({key: pdf[key].iloc[0], "_idx": left + low, "_j": jump[left]})
+
+
+def _mark(pdf: pd.DataFrame, key: str, part_rows: int) -> pd.DataFrame:
+    """The rows of a part that the chain visits; its first one has no ``_j``."""
+    start = pdf["_j"].isna()
+    rows = pdf[~start]
+    jump = dict(zip(rows["_idx"].astype("int64"), rows["_j"].astype("int64")))
+    chain, at = [], int(pdf.loc[start, "_idx"].iloc[0]) if start.any() else None
+    end = (int(pdf["_part"].iloc[0]) + 1) * part_rows
+    while at is not None and at < end:
+        chain.append(at)
+        at = jump.get(at)
+    return pd.DataFrame({key: pd.Series(pdf[key].iloc[0], index=range(len(chain))), "_idx": pd.Series(chain, dtype="int64")})
+
+
 def delta_trigger_max_parallel(df: DataFrame, key: str, ts: str, position: str, value: str, order: list[str],
-                               delta: float, horizon: int, time_chunk: int, position_chunk: float) -> DataFrame:
+                               delta: float, horizon: int, time_chunk: int, position_chunk: float,
+                               part_rows: int = PART_ROWS) -> DataFrame:
     """The delta trigger of ``delta_trigger_max`` without a per-key scan.
 
-    Keys whose position never decreases along the order (a distance driven
-    so far) are handled in parallel:
+    ``delta`` must not be negative.  Then a firing row lies further than every row
+    before it, so each row's position may be replaced by the furthest one so far,
+    which never decreases:
 
     1. rows are numbered per key with a chunked running count;
-    2. the next firing row after any row i is the first j whose position
-       exceeds ``position_i + delta``; with positions in order that is the
-       number of rows at or below that value, a running count over the
-       merged list of positions and thresholds (chunked by position);
-    3. the firings are the rows reached from the first row by following
-       "next": pointer doubling builds next^(2^k) for every row, and the
-       chain is marked from the highest power down, with joins only;
+    2. the next firing row after row i is the first whose furthest position
+       exceeds ``position_i + delta``; its number is the count of rows at or below
+       that value, a running count over the merged list of positions and
+       thresholds (chunked by position);
+    3. the firings are the rows reached from the first row by following "next".
+       Every key is cut into parts of ``part_rows`` rows.  Within a part "next" is
+       followed in one task; pointer doubling then only has to jump from part
+       to part, and each part that the chain enters marks its own rows;
     4. each firing's window maximum comes from a monotonic queue run per
        time chunk of the key (plus the chunk before it as a halo).
 
     Every step is a join, an aggregation or a window over key and chunk, so
-    a key with a large share of the rows runs on many tasks.  Keys whose
-    position ever decreases fall back to the sequential scan.
+    a key with a large share of the rows runs on many tasks.
     """
-    spark = df.sparkSession
+    if delta < 0:
+        raise ValueError("delta must not be negative")
     fields = {f.name: f.dataType for f in df.schema.fields}
     base = df.select(*dict.fromkeys([key, ts, position, value, *order]))
     tchunk = F.floor(F.col(ts) / time_chunk)
     numbered = _cut(row_number_chunked(base, [key], [F.col(c) for c in order], tchunk, "_idx"))
-    prev = running_aggregate(numbered, [key], [F.col("_idx")], tchunk, F.col(position), "_pmax", how="max",
-                             inclusive=False)
-    flags = prev.groupBy(key).agg(F.count_if(F.col(position) < F.col("_pmax")).alias("_bad"),
-                                  F.count(F.lit(1)).alias("_n"))
-    flags = _cut(flags)
-    mono = numbered.join(flags.where(F.col("_bad") == 0).select(key, "_n"), key)
-    other = df.join(flags.where(F.col("_bad") > 0).select(key), key, "left_semi")
-
-    # 2. next pointers by a merged running count.  A row j fires after an
-    # anchor i when ``d_j - d_i > delta`` in floating point; the smallest
-    # such d is found exactly (a few ulp steps around d_i + delta), and the
-    # next firing row is the number of rows strictly below it.
+    reached = running_aggregate(numbered, [key], [F.col("_idx")], tchunk, F.col(position).cast("double"), "_far", how="max") \
+        .select(key, "_idx", "_far")
+
+    # 2. A row j fires after an anchor i when ``d_j - d_i > delta`` in floating
+    # point; the smallest such d is found exactly (a few ulp steps around d_i + delta).
     thr = _exceed_threshold(delta)
-    data = mono.select(key, F.col(position).alias("_val"), F.lit(1).alias("_typ"),
-                       F.lit(None).cast("long").alias("_qi"), "_n")
-    queries = mono.select(key, thr(F.col(position)).alias("_val"), F.lit(0).alias("_typ"),
-                          F.col("_idx").alias("_qi"), "_n")
-    merged = data.unionByName(queries)
-    counted = running_aggregate(merged, [key], [F.col("_val"), F.col("_typ")], F.floor(F.col("_val") / position_chunk),
-                                F.when(F.col("_typ") == 1, F.lit(1)).otherwise(F.lit(0)).cast("long"), "_c")
-    nxt = counted.where((F.col("_typ") == 0) & (F.col("_c") < F.col("_n"))) \
-        .select(key, F.col("_qi").alias("_idx"), F.col("_c").alias("_j"))
-    jumps = [_cut(nxt)]
-    max_n = flags.agg(F.max("_n")).first()[0] or 0
-    levels = max(1, int(max_n).bit_length())
-    for _ in range(1, levels):
-        prev_j = jumps[-1]
-        a, b = prev_j.alias("a"), prev_j.alias("b")
-        step = (a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._j") == F.col("b._idx")))
-                .select(F.col(f"a.{key}").alias(key), F.col("a._idx").alias("_idx"), F.col("b._j").alias("_j")))
-        jumps.append(_cut(step))
-    # 3. mark the chain from each key's first row.
-    chain = mono.where(F.col("_idx") == 0).select(key, "_idx")
+    data = reached.select(key, F.col("_far").alias("_val"), F.lit(1).alias("_typ"), F.lit(None).cast("long").alias("_qi"))
+    queries = reached.select(key, thr("_far").alias("_val"), F.lit(0).alias("_typ"), F.col("_idx").alias("_qi"))
+    counted = running_aggregate(data.unionByName(queries), [key], [F.col("_val"), F.col("_typ")],
+                                F.floor(F.col("_val") / position_chunk), F.col("_typ").cast("long"), "_c")
+    sizes = _cut(numbered.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    part = F.floor(F.col("_idx") / part_rows).alias("_part")
+    nxt = _cut(counted.where(F.col("_typ") == 0).join(sizes, key).where((F.col("_c") < F.col("_n")) & (F.col("_c") > F.col("_qi")))  # a missing position leads nowhere
+               .select(key, F.col("_qi").alias("_idx"), F.col("_c").alias("_j")).select("*", part))
+
+    # 3. Jumps of 1, 2, 4, ... parts, then the chain's first row in every part.
+    kind = fields[key].simpleString()
+    entries = numbered.where(F.col("_idx") == 0).select(key, "_idx")
+    parts = (sizes.agg(F.max("_n")).first()[0] or 0) // part_rows
+    jumps = []
+    for _ in range(int(parts).bit_length()):
+        if not jumps:
+            jumps.append(_cut(nxt.groupBy(key, "_part").applyInPandas(
+                lambda pdf: _follow(pdf, key, part_rows), f"{key} {kind}, _idx long, _j long")))
+            continue
+        a, b = jumps[-1], jumps[-1].select(key, F.col("_idx").alias("_j"), F.col("_j").alias("_k"))
+        jumps.append(_cut(a.join(b, [key, "_j"]).select(key, "_idx", F.col("_k").alias("_j"))))
     for j in reversed(jumps):
-        moved = chain.join(j, [key, "_idx"]).select(key, F.col("_j").alias("_idx"))
-        chain = _cut(chain.unionByName(moved).distinct())
+        moved = entries.join(j, [key, "_idx"]).select(key, F.col("_j").alias("_idx"))
+        entries = _cut(entries.unionByName(moved).distinct())
+    starts = entries.select(key, "_idx", F.lit(None).cast("long").alias("_j"), part)
+    chain = nxt.unionByName(starts).groupBy(key, "_part").applyInPandas(
+        lambda pdf: _mark(pdf, key, part_rows), f"{key} {kind}, _idx long")
     fires = chain.where(F.col("_idx") > 0).withColumn("_fire", F.lit(True))
 
     # 4. window maxima per time chunk with the previous chunk as halo.
     size = max(time_chunk, horizon)
-    rows = mono.select(key, ts, position, value, "_idx").join(fires, [key, "_idx"], "left") \
+    rows = numbered.select(key, ts, position, value, "_idx").join(fires, [key, "_idx"], "left") \
         .withColumn("_fire", F.coalesce("_fire", F.lit(False)))
     own = F.floor(F.col(ts) / size)
     spread_rows = rows.select("*", F.explode(F.array(own, own + 1)).alias("_g")) \
         .withColumn("_fire", F.col("_fire") & (F.col("_g") == own))
     schema = (f"{key} {fields[key].simpleString()}, fire_{ts} {fields[ts].simpleString()}, "
               f"{value} {fields[value].simpleString()}, {position} double, {ts} {fields[ts].simpleString()}")
-    fast = spread_rows.groupBy(key, "_g").applyInPandas(
+    return spread_rows.groupBy(key, "_g").applyInPandas(
         lambda pdf: _window_best(pdf, key, ts, position, value, horizon), schema)
-    slow = delta_trigger_max(other, key, ts, position, value, order, delta, horizon)
-    return fast.unionByName(slow)

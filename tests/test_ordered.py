@@ -4,6 +4,7 @@ delta trigger against plain Python versions on made-up rows."""
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import ordered
@@ -96,7 +97,8 @@ def test_gap_sessions_with_tied_times(spark):
         assert got == [(1, 7, 15), (8, 14, 12), (20, 23, 6)]
 
 
-def test_parallel_delta_trigger_matches_python(spark):
+@pytest.mark.parametrize("part_rows", [1 << 14, 16])
+def test_parallel_delta_trigger_matches_python(spark, part_rows):
     from quarry.operators.triggers import delta_trigger_max_parallel
     rnd = random.Random(5)
     rows, dist = [], {1: 0.0, 2: 0.0, 3: 0.0}
@@ -109,6 +111,6 @@ def test_parallel_delta_trigger_matches_python(spark):
     rows += rows[:20]  # exact repeats
     df = spark.createDataFrame(rows, "car_id int, speed int, distance double, ts_ms long")
     got = delta_trigger_max_parallel(df, "car_id", "ts_ms", "distance", "speed", ["ts_ms", "distance", "speed"],
-                                     50.0, 10_000, 5_000, 100.0)
+                                     50.0, 10_000, 5_000, 100.0, part_rows)
     got = sorted(tuple(r) for r in got.select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms").collect())
     assert got == _delta_ref(rows, 50.0, 10_000)

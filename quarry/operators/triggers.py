@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 from quarry.operators.ordered import row_number_chunked, running_aggregate
 
 
-def _scan(pdf: pd.DataFrame, key: str, ts: str, position: str, value: str, order: list[str],
-          delta: float, horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+def scan_delta_trigger(pdf: pd.DataFrame, key: str, ts: str, position: str, value: str, delta: float, horizon: int,
+                       anchor: float | None = None, kept: int = 0) -> tuple[pd.DataFrame, float | None, pd.DataFrame]:
+    """Scan one key's rows, which are in order.  Returns the firings, the last
+    anchor, and the rows that a later firing may still choose.
+
+    To go on where an earlier scan stopped, put the rows that it returned first,
+    and give their number as ``kept`` and its anchor.
+    """
     t = pdf[ts].to_numpy()
     pos = pdf[position].to_numpy(dtype=np.float64)
     val = pdf[value].to_numpy()
-    window: deque[int] = deque()  # indexes with strictly decreasing values
+    window: deque[int] = deque(range(kept))  # indexes with strictly decreasing values
     fires = []
-    anchor = None
-    for i in range(len(pdf)):
+    for i in range(kept, len(pdf)):
         while window and val[window[-1]] < val[i]:
             window.pop()
         window.append(i)
@@ -38,15 +42,12 @@ def _scan(pdf: pd.DataFrame, key: str, ts: str, position: str, value: str, order
             window.popleft()
         if anchor is None:
             anchor = pos[i]
-            continue
-        if pos[i] - anchor > delta:
+        elif pos[i] - anchor > delta:
             anchor = pos[i]
             fires.append((i, window[0]))
-    if not fires:
-        return pd.DataFrame({c: pd.Series(dtype=pdf[c].dtype) for c in [key, "fire_" + ts, value, position, ts]})
-    fi, bi = (np.array(x) for x in zip(*fires))
-    return pd.DataFrame({key: pdf[key].to_numpy()[fi], "fire_" + ts: t[fi], value: val[bi],
-                         position: pos[bi], ts: t[bi]})
+    fi, bi = np.array(fires, dtype=np.int64).reshape(-1, 2).T
+    found = pd.DataFrame({key: pdf[key].to_numpy()[fi], "fire_" + ts: t[fi], value: val[bi], position: pos[bi], ts: t[bi]})
+    return found, anchor, pdf.iloc[list(window)]
 
 
 def delta_trigger_max(df: DataFrame, key: str, ts: str, position: str, value: str, order: list[str],
@@ -58,7 +59,8 @@ def delta_trigger_max(df: DataFrame, key: str, ts: str, position: str, value: st
               f"{position} double, {ts} {fields[ts]}")
     cols = list(dict.fromkeys([key, ts, position, value, *order]))
     return df.select(*cols).groupBy(key).applyInPandas(
-        lambda pdf: _scan(pdf, key, ts, position, value, order, delta, horizon), schema)
+        lambda pdf: scan_delta_trigger(pdf.sort_values(order, kind="mergesort"), key, ts, position, value, delta, horizon)[0],
+        schema)
 
 
 # ---------------------------------------------------------------- parallel form

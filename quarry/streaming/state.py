@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quarry.operators.triggers import scan_delta_trigger
+
 
 def running_totals(stream: DataFrame, key: str, order: Sequence[str], seeds: Mapping[str, int]) -> DataFrame:
     """One row per occurrence: ``key, order..., total`` where the total starts
@@ -84,3 +86,30 @@ def count_window_averages(stream: DataFrame, key: str, order: Sequence[str], val
 
     return stream.groupBy(key).applyInPandasWithState(step, out_schema, "done long, count long, total long",
                                                       "append", GroupStateTimeout.NoTimeout)
+
+
+def delta_trigger_maxima(stream: DataFrame, key: str, ts: str, position: str, value: str, order: Sequence[str],
+                         delta: float, horizon: int) -> DataFrame:
+    """The stream form of ``delta_trigger_max``: a row per firing, as soon as
+    its batch is read.  The state is the key's anchor and the few rows of the last
+    ``horizon`` that a later firing may still choose."""
+    order = list(order)
+    fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
+    columns = list(dict.fromkeys([key, ts, position, value, *order]))
+    out_schema = (f"{key} {fields[key]}, fire_{ts} {fields[ts]}, {value} {fields[value]}, "
+                  f"{position} double, {ts} {fields[ts]}")
+
+    def step(k, batches: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        anchor, kept = None, 0
+        if st.exists:
+            anchor, *old = st.get
+            before = pd.DataFrame({key: k[0], **dict(zip((ts, position, value), map(list, old)))})
+            kept, pdf = len(before), pd.concat([before, pdf], ignore_index=True)
+        found, anchor, rest = scan_delta_trigger(pdf, key, ts, position, value, delta, horizon, anchor, kept)
+        st.update((float(anchor), *(rest[c].tolist() for c in (ts, position, value))))
+        yield found
+
+    state = f"anchor double, times array<{fields[ts]}>, places array<{fields[position]}>, amounts array<{fields[value]}>"
+    return stream.select(*columns).groupBy(key).applyInPandasWithState(step, out_schema, state, "append",
+                                                                       GroupStateTimeout.NoTimeout)

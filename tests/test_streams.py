@@ -161,3 +161,20 @@ def test_service_answers_in_and_out_of_order():
             list(answers([1, 0, 2], slow_first, 5, 0.1, ordered))
         with pytest.raises(ZeroDivisionError):
             list(answers([1, 0], lambda n: 1 // n, 5, ordered=ordered))
+
+
+def test_stream_delta_trigger_equals_table(spark, small_dir, tmp_path):
+    from quarry.operators.triggers import delta_trigger_max
+    from quarry.plans import cars
+    from quarry.streaming import state
+    readings = read_table(spark, small_dir, "car_readings")
+    how = ("car_id", "ts_ms", "distance", "speed", cars.READING_ORDER, 50.0, 10_000)
+
+    def go_on():
+        stream = spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/readings")
+        runner.drain(state.delta_trigger_maxima(stream, *how), f"{tmp_path}/ck", sink_path=f"{tmp_path}/out")
+
+    runner.replay_steps(readings, "ts_ms", 4, f"{tmp_path}/readings", go_on)
+    want = delta_trigger_max(readings, *how)
+    assert want.count() > 10
+    assert_same(spark.read.parquet(f"{tmp_path}/out").toArrow(), want.toArrow())

@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,19 @@ TRAINING_ROWS, MAX_FEATURES = 4_000, 5_000
 _SIGNS = "".join(map(re.escape, LOOK_ALIKES))
 _SPACED = re.compile(r"(?<![^\W_])[A-Za-z0-9@$!|](?:[ ._\-*][A-Za-z0-9@$!|]){2,}(?![^\W_])")
 _WORD = re.compile(rf"[^\s.,;:?()\[\]\"'<>#%&/\\=]+")
-_MIXED = re.compile(rf"[A-Za-z][{_SIGNS}._\-]+[A-Za-z]|^[{_SIGNS}]+[A-Za-z]{{2}}|([A-Za-z])\1\1", re.I)
+_MIXED = re.compile(
+    rf"[A-Za-z][{_SIGNS}._\-]+[A-Za-z]|^[{_SIGNS}]+[A-Za-z]{{2}}|[A-Za-z][{_SIGNS}]+$|([A-Za-z])\1\1", re.I | re.A)
 
-_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
-_SIGN = np.isin(np.arange(256), [ord(c) for c in [*LOOK_ALIKES, *FILLERS]])
+
+def _bytes(chars: str) -> np.ndarray:
+    return np.isin(np.arange(256), [ord(c) for c in chars])
+
+
+_ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_LOOK_ALIKE, _JOINT = _bytes("".join(LOOK_ALIKES)), _bytes("!_-")
+#: What stands alone in a spaced word, and what stands between.
+_LONE, _GAP = _ALNUM | _bytes("@$!|"), _bytes(" ._-*")
 _LETTER_CODE = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for b in range(256)])
 
 
@@ -86,13 +96,19 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 def decode(word: str, model: np.ndarray) -> str:
     """The likeliest plain word behind ``word``."""
     paths = {(0, 0): (0.0, "")}
-    for ch in word.lower():
+    word = word.lower()
+    signs = [LOOK_ALIKES.get(ch, ch)[0] for ch in word if ch not in FILLERS]
+    # Two equal letters are common in plain words; only longer runs are made up.
+    runs = iter([n > 2 for n in (len(list(g)) for _, g in groupby(signs)) for _ in range(n)])
+    for at, ch in enumerate(word):
+        if ch == "*":
+            return _decode_wildcards(word[at:], [ch not in FILLERS and next(runs) for ch in word[at:]], paths, model)
+        stretched = ch not in FILLERS and next(runs)
         options = []
         if "a" <= ch <= "z":
             options.append((ch, 0.0))
         elif ch in LOOK_ALIKES:
-            cost = WILDCARD_COST if ch == "*" else LOOK_ALIKE_COST
-            options += [(x, cost) for x in LOOK_ALIKES[ch]]
+            options += [(x, LOOK_ALIKE_COST) for x in LOOK_ALIKES[ch]]
         best: dict = {}
 
         def offer(state, score, text):
@@ -103,9 +119,9 @@ def decode(word: str, model: np.ndarray) -> str:
             for letter, cost in options:
                 code = ord(letter) - 96
                 offer((b, code), score + model[a, b, code] - cost, text + letter)
-                if code == b:
+                if code == b and stretched:
                     offer((a, b), score - REPEAT_COST, text)
-            if ch in FILLERS or ch == "*":
+            if ch in FILLERS:
                 offer((a, b), score - FILLER_COST, text)
             elif not options:
                 offer((0, 0), score, text + ch)
@@ -113,26 +129,79 @@ def decode(word: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
 
+def _decode_wildcards(rest: str, stretched: list[bool], paths: dict, model: np.ndarray) -> str:
+    """Go on from ``paths`` over the rest of a word.  A wildcard opens every letter
+    after every pair of letters, so all pairs are handled at once."""
+    score = np.full((27, 27), -np.inf)
+    for state, (value, _) in paths.items():
+        score[state] = value
+    here, letters, steps = np.arange(729).reshape(27, 27), np.arange(27), []
+    for ch, long in zip(rest, stretched):
+        new, back, added = np.full((27, 27), -np.inf), here.copy(), np.zeros((27, 27), dtype=int)
+        if ch == "*":
+            used = np.flatnonzero(score.max(axis=1) > -np.inf)
+            step = score[used, :, None] + model[used]
+            new = step.max(axis=0) - WILDCARD_COST
+            back = used[step.argmax(axis=0)] * 27 + letters[:, None]
+            added[:] = letters
+            new[:, 0] = -np.inf
+        elif ch in LOOK_ALIKES or "a" <= ch <= "z":
+            for letter in LOOK_ALIKES.get(ch, ch):
+                code = ord(letter) - 96
+                step = score + model[:, :, code] - (LOOK_ALIKE_COST if ch in LOOK_ALIKES else 0.0)
+                first = step.argmax(axis=0)
+                value = step[first, letters]
+                # Only the column of this letter is written, by the step or by a dropped repeat.
+                new[:, code], back[:, code], added[:, code] = value, first * 27 + letters, code
+                if long:
+                    same = score[:, code] - REPEAT_COST
+                    drop = same > new[:, code]
+                    new[drop, code], back[drop, code], added[drop, code] = same[drop], here[drop, code], 0
+        elif ch not in FILLERS:
+            new[0, 0], back[0, 0], added[0, 0] = score.max(), score.argmax(), -1
+        if ch == "*" or ch in FILLERS:
+            drop = score - FILLER_COST > new
+            new[drop], back[drop], added[drop] = score[drop] - FILLER_COST, here[drop], 0
+        steps.append((ch, back, added))
+        score = new
+    at, text = divmod(int((score + model[:, :, 0]).argmax()), 27), []
+    for ch, back, added in reversed(steps):
+        if added[at]:
+            text.append(ch if added[at] < 0 else chr(96 + added[at]))
+        at = divmod(int(back[at]), 27)
+    return paths[at][1] + "".join(reversed(text))
+
+
 def restore_text(text: str, decoder) -> str:
-    """Replace disguised words by what ``decoder`` makes of them."""
-    text = _SPACED.sub(lambda m: decoder(m[0]), text)
-    return _WORD.sub(lambda m: decoder(m[0]) if _MIXED.search(m[0]) else m[0], text)
+    """Replace disguised words by what ``decoder`` makes of them.  Exclamation
+    marks at the end of a word are no part of it."""
+    def restore(word: str) -> str:
+        body = word.rstrip("!")
+        return decoder(body) + word[len(body):]
+
+    text = _SPACED.sub(lambda m: restore(m[0]), text)
+    return _WORD.sub(lambda m: restore(m[0]) if _MIXED.search(m[0].rstrip("!")) else m[0], text)
 
 
 def _disguised(b: TextBlock) -> np.ndarray:
-    """Per text, whether it may hold a disguised word (a quick test on bytes)."""
-    letter, sign, d = _LETTER[b.data], _SIGN[b.data], b.data
-    hit = np.zeros(len(d), dtype=bool)
-    if len(d) > 2:
-        hit[2:] = letter[2:] & (d[2:] == d[1:-1]) & (d[1:-1] == d[:-2])
-        # A letter right after a sign other than a space, hyphen or full stop ...
-        glued = sign & ~np.isin(d, [32, 45, 46, 33, 43])
-        hit[1:] |= glued[:-1] & letter[1:]
-        hit[2:] |= letter[:-2] & sign[1:-1] & (d[1:-1] != 32) & letter[2:]
-    # ... or three lone letters in a row.
-    lone = (b.ends - b.starts == 1) & (d[b.starts] < 128)
-    run = np.flatnonzero(lone[:-2] & lone[1:-1] & lone[2:]) if len(lone) > 2 else np.zeros(0, dtype=int)
-    hit[b.starts[run[b.starts[run + 2] - b.starts[run] == 4]]] = True
+    """Per text, whether ``restore_text`` may find a disguised word in it (a quick
+    test on bytes; it may flag too many texts, never too few)."""
+    d, n = b.data, len(b.data)
+    letter, sign, joint, code = _LETTER[d], _LOOK_ALIKE[d], _JOINT[d], _LETTER_CODE[d]
+    hit = np.zeros(n, dtype=bool)
+    # A letter beside a look-alike; after a letter, marks that also end plain words need more behind them.
+    hit[1:] = sign[:-1] & letter[1:] | letter[:-1] & sign[1:] & ~joint[1:]
+    if n > 2:
+        hit[2:] |= letter[:-2] & joint[1:-1] & (letter | sign | joint)[2:]
+        hit[2:] |= letter[2:] & (code[2:] == code[1:-1]) & (code[1:-1] == code[:-2])
+    if n > 4:
+        # Three lone signs with gaps between them, and no letter or digit around.
+        lone, gap, alnum = _LONE[d], _GAP[d], _ALNUM[d]
+        before, after = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
+        before[1:], after[:-1] = alnum[:-1], alnum[1:]
+        filled = b.offsets[1:] > b.offsets[:-1]
+        before[b.offsets[:-1][filled]] = after[b.offsets[1:][filled] - 1] = False
+        hit[4:] |= (lone & ~before)[:-4] & gap[1:-3] & lone[2:-2] & gap[3:-1] & (lone & ~after)[4:]
     return b.counts(hit) > 0
 
 

@@ -168,6 +168,21 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert scores[1] >= 0.5 > max(scores[2], scores[3], scores[4])
 
 
+def test_every_text_with_a_disguise_is_restored():
+    import pyarrow as pa
+    rng = random.Random(8)  # made-up signs and invented insults
+    texts = ["".join(rng.choice("aabBs s 1$!+*|-_.@\u00e9,") for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    texts += ["the !diot", "+rash", "Mmmoron", "Ssscum", "idi07", "a$$", "5h17", "v ! l z", "idi07!", "plain", "plain!"]
+    model = np.log(np.full((27, 27, 27), 1 / 27))
+    want = [toxicity.restore_text(t, lambda w: toxicity.decode(w, model)) for t in texts]
+    for size in (1, len(texts)):
+        got = [x for i in range(len(texts) - 300 if size == 1 else 0, len(texts), size)
+               for x in toxicity.restore_column(pa.array(texts[i:i + size]), model).to_pylist()]
+        assert got == want[-len(got):]
+    assert want[-4:] != texts[-4:] and want[-2:] == ["plain", "plain!"]
+    assert want[-6] == "ass" and all(w.strip("!").replace(" ", "").isalpha() for w in want[-11:])
+
+
 def test_odd_and_empty_tables(spark, odd_docs):
     labels = spark.createDataFrame([(1, 1, 0), (7, 0, 1), (2, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([(1, None), (None, "word1 runs over"), (1, "")], "item_id long, text string")

@@ -6,13 +6,15 @@ menus and link lists one with little.  Both ratios are aggregated per path,
 smoothed over neighbouring nodes, fused by multiplication and cut at a threshold;
 the nodes above it point to the element that holds the article.  All its
 text is kept, but for elements that say themselves that they are something else
-(navigation, adverts, forms, comments).
+(navigation, adverts, forms, comments).  Such a claim is not believed of an element
+that wraps the article itself, like a form around the whole page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ INLINE = frozenset(
     "sub sup time tt u var wbr img".split())
 #: Elements whose content is not markup, or not shown.
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
-ASIDE = frozenset("nav footer aside form button select menu dialog head svg canvas object audio video".split())
+ASIDE = frozenset("nav footer aside button select menu dialog head svg canvas object audio video".split())
 #: Words in an element's class, id or role that mark it as no part of the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion cookie cookies consent gdpr "
@@ -37,6 +39,8 @@ ASIDE_WORDS = frozenset(
     "related recommended widget toolbar pagination pager contentinfo complementary search login alert".split())
 ARTICLE = frozenset(["article", "main"])
 THRESHOLD = 1.0  # times the standard deviation of the fused ratios
+#: Marked elements whose main text is longer than so many times the rest of the page are wrappers.
+WRAPPER_RATIO = 10
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
@@ -51,6 +55,7 @@ class Element(NamedTuple):
     path: tuple
     parent: Element | None
     skipped: bool
+    marks: tuple  # (path, words) of each element around it that may be no part of the article
     article: Element | None  # the outermost article around it
 
 
@@ -63,19 +68,24 @@ class Node(NamedTuple):
 def _is_aside(tag: str, attributes: str, parent: Element | None) -> bool:
     if tag in ASIDE or tag == "header" and not (parent and parent.article):
         return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
+    return bool(attributes) and tag not in ("html", "body") and _HIDDEN.search(attributes) is not None
+
+
+def _aside_words(tag: str, attributes: str) -> frozenset:
+    """What an element says about itself that speaks against its being part of the article."""
+    if tag == "form":
+        return frozenset(["form"])
+    if not attributes or tag in ("html", "body") or tag in ARTICLE:
+        return frozenset()
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(names) and tag not in ARTICLE and any(w.lower() in ASIDE_WORDS for w in _WORDS.findall(names))
+    return ASIDE_WORDS.intersection(w.lower() for w in _WORDS.findall(names)) if names else frozenset()
 
 
 def text_nodes(page: str) -> list[Node]:
     """Blocks of visible text in page order.  Broken markup is read as
     browsers do where it matters: open paragraphs end at the next block, and
     end tags without a start are ignored."""
-    root = Element("", (), None, False, None)
+    root = Element("", (), None, False, (), None)
     now, nodes, pieces, linked, in_link, at = root, [], [], 0, 0, 0
     low = None
 
@@ -136,17 +146,16 @@ def text_nodes(page: str) -> list[Node]:
             if tag in ("li", "dt", "dd", "tr", "td", "th") and e.tag == tag:
                 e = e.parent
             aside = e.skipped or _is_aside(tag, m[3], e)
-            new = Element(tag, (*e.path[-30:], tag), e, aside, e.article)
+            path, words, marks = (*e.path[-30:], tag), _aside_words(tag, m[3]), e.marks
+            if words and (path, words) not in marks:
+                marks = (*marks, (path, words))
+            new = Element(tag, path, e, aside, marks, e.article)
             now = new._replace(article=new) if tag in ARTICLE and not e.article else new
     flush()
     return nodes
 
 
-def main_text(page: str | None) -> str:
-    """The page's main text, its blocks joined by single spaces."""
-    nodes = text_nodes(page or "")
-    if not nodes:
-        return ""
+def _with_high_ratios(nodes: list[Node]) -> list[Node]:
     # Ratios per path: unlinked characters and punctuation marks per node.
     paths: dict[tuple, list[float]] = {}
     for n in nodes:
@@ -159,7 +168,43 @@ def main_text(page: str | None) -> str:
     weights = np.array([0.25, 0.5, 0.25])
     smooth = [np.convolve(np.pad(x, 1, mode="edge"), weights, mode="valid") for x in (length, marks)]
     fused = np.where(length > 0, smooth[0] * (1 + smooth[1]), 0)
-    chosen = [n for n, x in zip(nodes, fused) if x >= THRESHOLD * fused.std()]
+    return [n for n, x in zip(nodes, fused) if x >= THRESHOLD * fused.std()]
+
+
+def _without_asides(nodes: list[Node]) -> list[Node]:
+    """Drop the nodes inside marked elements, but for those that wrap the main
+    text.  Elements with the same path and words play the same part."""
+    if not any(n.element.marks for n in nodes):
+        return nodes
+    chosen = {id(n) for n in _with_high_ratios(nodes)}
+    wrappers: set[tuple] = set()
+    while True:
+        free, free_article, held, articles = 0, False, Counter(), {}
+        for n in nodes:
+            e, size = n.element, max(len(n.text) - n.linked, 0)
+            mark = next((m for m in e.marks if m not in wrappers), None)
+            if mark is None:
+                free += size
+                free_article = free_article or e.article is not None
+            elif id(n) in chosen:
+                held[mark] += size
+                if e.article:
+                    articles.setdefault(mark, Counter())[id(e.article)] += size
+        found = [m for m, size in held.items() if size > WRAPPER_RATIO * free]
+        if not found and not free_article:
+            # The page's only article is inside.
+            found = [m for m, sizes in articles.items() if len(sizes) == 1 and sizes.total() > free]
+        if not found:
+            return [n for n in nodes if wrappers.issuperset(n.element.marks)]
+        wrappers.add(max(found, key=held.__getitem__))
+
+
+def main_text(page: str | None) -> str:
+    """The page's main text, its blocks joined by single spaces."""
+    nodes = _without_asides(text_nodes(page or ""))
+    if not nodes:
+        return ""
+    chosen = _with_high_ratios(nodes)
     if any(n.element.article for n in chosen):
         chosen = [n for n in chosen if n.element.article]
     holders = {id(n.element.article or n.element.parent or n.element) for n in chosen}

@@ -21,6 +21,17 @@ def test_main_text_with_and_without_an_article():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<script>x", "<!-- open", "a < b")] == ["", "", "", "", "", "a < b"]
 
 
+def test_main_text_inside_marked_wrappers():
+    for holder in ('<div class="content has-sidebar"><article>%s</article></div>', '<div class="elementor-widget-wrap"><div>%s</div></div>',
+                   '<form action="/"><div>%s</div></form>', '<p>Welcome, reader.</p><div class="has-sidebar"><article>%s</article></div>'):
+        assert main_text.main_text(PAGE % (holder % BODY)) == TEXT
+    whole = PAGE.replace("<body>", '<body><form id="page">').replace("</body>", "</form></body>")
+    assert main_text.main_text(whole % f"<div><div>{BODY}</div></div>") == TEXT
+    # Long comments don't take the place of a short article.
+    long = PAGE.replace("well done!", "well done! " * 20)
+    assert main_text.main_text(long % f"<div><div>{BODY}</div></div>") == TEXT
+
+
 def test_url_rules_equal_a_plain_search():
     rng = random.Random(1)
     rules = [("org", "/", "allow"), ("a.org", "/b/", "block"), ("a.org", "/b/c", "allow"), ("b.a.org", "/b", "block"), ("com", "/c/1", "block")]

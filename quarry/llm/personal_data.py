@@ -15,6 +15,7 @@ import math
 import random
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,8 @@ CONFIDENCE = 0.75
 TRAINING_TEXTS = 1_000
 #: Characters on each side of a number or @ that belong to its window.
 CONTEXT = 40
+#: Words that are cut into segments at once; longer stretches are done piece by piece.
+WINDOW_WORDS = 400
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -121,7 +124,7 @@ class Window:
 
     def __init__(self, text: str, start: int, end: int):
         words = [m.span() for m in _WORD.finditer(text, start, end)]
-        self.size, self.segments, rows = len(words), [], []
+        self.words, self.size, self.segments, rows = words, len(words), [], []
         for i in range(len(words)):
             for j in range(i, min(len(words), i + MAX_WORDS)):
                 a, b = words[i][0], words[j][1]
@@ -245,6 +248,26 @@ def fit_field(texts: list[str], steps: int = 400, seed: int = 5) -> np.ndarray:
     return weights
 
 
+def _stretch_spans(text: str, start: int, end: int, weights: np.ndarray) -> Iterator[Span]:
+    """The field's spans in one stretch.  What begins near the end of a window is
+    left to the next one, which starts where the last settled segment ends, so
+    every span lies in one window as a whole."""
+    while start < end:
+        words = list(islice(_WORD.finditer(text, start, end), WINDOW_WORDS + 1))
+        last = len(words) <= WINDOW_WORDS
+        window = Window(text, start, end if last else words[-2].end())
+        settled = window.size if last else window.size - 2 * MAX_WORDS
+        chosen, after = best_segments(window, weights), settled
+        sure = marginals(window, weights) if chosen else None
+        for k, kind in chosen:
+            i, j, a, b = window.segments[k]
+            if i < settled:
+                after = max(after, j)
+                if sure[k, kind] >= CONFIDENCE:
+                    yield Span(KINDS[kind], a, b)
+        start = end if last else window.words[after][0]
+
+
 def field_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]:
     """What the field finds in the stretches between the known spans."""
     taken = sorted((s.start, s.end) for s in known)
@@ -256,24 +279,21 @@ def field_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]
     gaps.append((at, len(text)))
     found = []
     for lo, hi in gaps:
-        end = lo
+        done = lo
         m = _TRIGGER.search(text, lo, hi)
         while m:
-            start, end = max(end, lo, m.start() - CONTEXT), m.end()
-            while m and m.start() - end <= 2 * CONTEXT and m.end() - start <= 50 * CONTEXT:
+            start, end = max(done, m.start() - CONTEXT), m.end()
+            while m and m.start() - end <= 2 * CONTEXT:
                 end = m.end()
                 m = _TRIGGER.search(text, end, hi)
             end = min(hi, end + CONTEXT)
-            # Windows begin and end between words.
-            while start > lo and not text[start - 1].isspace():
+            # Stretches begin and end between words.
+            while start > done and not text[start - 1].isspace():
                 start -= 1
             while end < hi and not text[end].isspace():
                 end += 1
-            window = Window(text, start, end)
-            chosen = best_segments(window, weights)
-            if chosen:
-                sure = marginals(window, weights)
-                found += [Span(KINDS[kind], *window.segments[k][2:]) for k, kind in chosen if sure[k, kind] >= CONFIDENCE]
+            found += _stretch_spans(text, start, end, weights)
+            done = end
             m = _TRIGGER.search(text, end, hi) if end < hi else None
     return found
 

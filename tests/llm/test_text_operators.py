@@ -147,6 +147,20 @@ def test_field_finds_looser_forms():
     assert personal_data.redact("a 1.2.3.4 b", personal_data.pattern_spans("a 1.2.3.4 b")) == "a <IP> b"
 
 
+def test_field_finds_every_span_of_long_lists():
+    rng = random.Random(9)  # all names and numbers are made up
+    weights = personal_data.fit_field([f"some words near ann{i}@mail{i % 9}.example.com and more words" for i in range(300)])
+    for filler in ("item 7 costs", "or 12 of"):
+        text = want = ""
+        for i in range(700):
+            text += filler + " " * rng.randrange(1, 3)
+            want += f"{len(text)} "
+            text += f"bob{i} [at] site.example, "
+        found = personal_data.personal_spans(text, weights)[1]
+        assert "".join(f"{s.start} " for s in found) == want
+        assert all(text[s.start:s.end].endswith("[at] site.example") for s in found)
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     rng = random.Random(7)  # invented words; "grobnik" and "vilzor" play the insults
     plain = ["the", "river", "stone", "walks", "under", "green", "hill", "and", "sings", "quiet", "morning", "paper"]

@@ -11,6 +11,8 @@ its positive examples; numbers that are nothing personal are its negative ones.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import math
 import random
 import re
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.sampling import hash_sample
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,7 +33,7 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 8
 #: The field's spans count from this marginal probability on.
 CONFIDENCE = 0.75
-#: Texts with numbers that the field learns from, at most.
+#: Different texts with personal data that the field learns from, at most.
 TRAINING_TEXTS = 1_000
 #: Characters on each side of a number or @ that belong to its window.
 CONTEXT = 40
@@ -309,19 +311,33 @@ def personal_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], l
 
 
 def fit_from_corpus(docs: DataFrame, texts: int = TRAINING_TEXTS) -> np.ndarray:
-    """Learn from at most ``texts`` texts with numbers in them, picked by a
-    hash of the text.  If none has personal data, the patterns work alone."""
+    """Learn from at most ``texts`` different texts with personal data, evenly over
+    the kinds and picked by a hash of the text.  If there are none, the patterns
+    work alone."""
+    share = texts // len(KINDS)
+
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per kind, the texts of this task with the smallest hashes: no others can be picked.
+        best: dict[str, dict[str, str]] = {kind: {} for kind in KINDS}
         for batch in batches:
-            found = []
             for t in batch.column("text"):
                 text = t.as_py()
-                found += [text[max(0, s.start - CONTEXT):s.end + CONTEXT] for s in pattern_spans(text)[:4]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["near"])
-
-    numbered = docs.select("text").where(F.col("text").rlike("[0-9]{2}"))
-    picked = hash_sample(numbered, "text", texts, docs.count(), spread=20)  # few texts have numbers
-    return fit_field(sorted(r["near"] for r in picked.mapInArrow(surroundings, "near string").collect()))
+                first = {s.kind: s for s in reversed(pattern_spans(text))}
+                place = hashlib.blake2b(text.encode(), digest_size=16).hexdigest() if first else ""
+                for kind, s in first.items():
+                    best[kind][place] = text[max(0, s.start - CONTEXT):s.end + CONTEXT]
+            for kind, found in best.items():
+                if len(found) > share:
+                    best[kind] = {place: found[place] for place in heapq.nsmallest(share, found)}
+        rows = [(kind, place, near) for kind, found in best.items() for place, near in found.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in list(zip(*rows)) or [(), (), ()]], ["kind", "place", "near"])
+
+    where = new_work_dir(docs.sparkSession, "personal-data")
+    (docs.select("text").where(F.col("text").rlike("[0-9@]"))
+     .mapInArrow(surroundings, "kind string, place string, near string").write.parquet(where))
+    found = docs.sparkSession.read.parquet(where).dropDuplicates(["kind", "place"])
+    near = [r["near"] for kind in KINDS for r in found.where(F.col("kind") == kind).orderBy("place").limit(share).collect()]
+    return fit_field(sorted(near))
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -161,6 +161,17 @@ def test_field_finds_every_span_of_long_lists():
         assert all(text[s.start:s.end].endswith("[at] site.example") for s in found)
 
 
+def test_field_learns_from_rare_and_copied_texts(spark, monkeypatch):
+    # All addresses and numbers are made up.
+    rows = [f"page {i} of 9{i}" for i in range(3000)] + ["copied copy@mail.example.com"] * 500
+    rows += [f"write to ann{i}@mail.example.com" for i in range(6)] + [f"host 10.0.0.{i}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    monkeypatch.setattr(personal_data, "fit_field", lambda texts: texts)
+    assert personal_data.fit_from_corpus(docs, texts=40) == sorted(set(rows[3000:]))
+    few = personal_data.fit_from_corpus(docs, texts=8)
+    assert len(few) == len(set(few)) == 4 and sum("host" in t for t in few) == 2
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     rng = random.Random(7)  # invented words; "grobnik" and "vilzor" play the insults
     plain = ["the", "river", "stone", "walks", "under", "green", "hill", "and", "sings", "quiet", "morning", "paper"]

@@ -10,9 +10,11 @@ from quarry.operators import ordered
 from quarry.operators import relational as rel
 from quarry.operators.triggers import delta_trigger_max_parallel
 from quarry.session import new_work_dir
-from quarry.sources.sinks import write_lines
+from quarry.sources.sinks import batch_writer, write_lines
 from quarry.sources.tables import read_table
 from quarry.streaming import runner, state
+from quarry.streaming.models import newest_lines
+from quarry.streaming.panes import window_panes
 from quarry.streaming.windows import window_start_ms
 
 READING_ORDER = ["ts_ms", "distance", "speed"]
@@ -92,22 +94,26 @@ def car_distance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line of distance over time is fitted to each car's readings of every
     five seconds, if they have two times or more.  A reading is foretold by the
-    latest such window before its own; null where there is none.
+    latest such window before its own; null where there is none.  The readings come as a
+    stream, by time, and each step goes on with the lines of the one before.
     """
-    r = _readings(spark, data_dir).select("car_id", "ts_ms", "distance", F.floor(F.col("ts_ms") / FORECAST_MS).alias("win"))
-    since = F.col("ts_ms") - F.col("win") * FORECAST_MS  # small numbers keep the fit exact
-    fits = r.withColumn("since", since).groupBy("car_id", "win").agg(
-        F.regr_slope("distance", "since").alias("slope"), F.regr_intercept("distance", "since").alias("start"),
-        (F.min("ts_ms") < F.max("ts_ms")).alias("fitted"))
-    line = F.when(F.col("fitted"), F.struct("win", "slope", "start"))
-    newest = ordered.running_aggregate(fits, ["car_id"], [F.col("win")], F.floor(F.col("win") / FORECAST_CHUNK), line, "line",
-                                       how="max", inclusive=False).select("car_id", "win", "line")
-    foretold = F.col("line.start") + F.col("line.slope") * (F.col("ts_ms") - F.col("line.win") * FORECAST_MS)
-    return r.join(newest, ["car_id", "win"]).select("car_id", "ts_ms", "distance", foretold.alias("predicted_distance"))
+    work = new_work_dir(spark, "distance-forecast")
+    readings = _readings(spark, data_dir).select("car_id", "ts_ms", "distance")
+    win = F.floor(F.col("ts_ms") / FORECAST_MS)
+    since = F.col("ts_ms") - win * FORECAST_MS  # small numbers keep the fit exact
 
+    def foretell(batch: DataFrame, batch_id: int) -> DataFrame:
+        lined = newest_lines(batch, batch_id, f"{work}/lines", F.col("car_id"), win, since, F.col("distance"))
+        foretold = F.col("line.start") + F.col("line.slope") * (F.col("ts_ms") - F.col("line.win") * FORECAST_MS)
+        return lined.select("car_id", "ts_ms", "distance", foretold.alias("predicted_distance"))
+
+    def go_on() -> None:
+        stream = spark.readStream.schema(readings.schema).parquet(f"{work}/readings")
+        runner.drain(stream, f"{work}/checkpoint", foreach_batch=batch_writer(f"{work}/forecast", transform=foretell))
+
+    runner.replay_steps(readings, "ts_ms", AVERAGE_STEPS, f"{work}/readings", go_on)
+    return spark.read.schema("car_id int, ts_ms long, distance double, predicted_distance double").parquet(f"{work}/forecast").drop("batch_id")
 
-#: Windows that one task scans for the newest line, at most.
-FORECAST_CHUNK = 1_000
 
 CAR_DISTANCE_FORECAST_SQL = """
 WITH r AS (SELECT car_id, ts_ms, distance, ts_ms // 5000 AS w FROM car_readings),
@@ -172,12 +178,26 @@ FROM grades g JOIN salaries s ON g.name = s.name AND g.ts_ms - (g.ts_ms % 5) = s
 
 
 def grade_salary_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All grades and all salaries per person and 10 ms window, either side possibly empty."""
-    g = read_table(spark, data_dir, "grades")
-    s = read_table(spark, data_dir, "salaries")
-    g = g.withColumn("window_start_ms", window_start_ms(F.col("ts_ms"), 10))
-    s = s.withColumn("window_start_ms", window_start_ms(F.col("ts_ms"), 10))
-    return rel.cogroup_arrays(g, s, ["window_start_ms", "name"], "grade", "salary", "grades", "salaries")
+    """All grades and all salaries per person and 10 ms window, either side possibly empty.
+
+    The rows of both tables arrive together, by time; a window is reported once, when it closes.
+    """
+    work = new_work_dir(spark, "grade-salary-groups")
+    grades, salaries = (read_table(spark, data_dir, t).select("ts_ms", "name", F.lit(side).alias("side"), F.col(value).alias("value"))
+                        for side, (t, value) in enumerate((("grades", "grade"), ("salaries", "salary"))))
+    both = grades.unionByName(salaries)
+
+    def groups() -> DataFrame:
+        stream = spark.readStream.schema(both.schema).parquet(f"{work}/rows")
+        return window_panes(stream, F.col("ts_ms"), F.col("value"), 10, 10, "5 seconds", key=F.col("name"), side=F.col("side"))
+
+    def go_on() -> None:
+        runner.drain(groups(), f"{work}/checkpoint", sink_path=f"{work}/groups", timers=True)
+
+    runner.replay_steps(both, "ts_ms", AVERAGE_STEPS, f"{work}/rows", go_on, end=("ts_ms", "1 day"))
+    found = spark.read.schema(groups().schema).parquet(f"{work}/groups")
+    return found.select("window_start_ms", F.col("key").alias("name"), F.col("left").cast("array<int>").alias("grades"),
+                        F.col("right").cast("array<int>").alias("salaries"))
 
 
 GRADE_SALARY_COGROUP_SQL = """

@@ -3,7 +3,9 @@ lateness, early-fired panes, model refresh, data quality and survival."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tuple_text
@@ -11,9 +13,13 @@ from quarry.ml import regress
 from quarry.operators import ordered
 from quarry.operators import relational as rel
 from quarry.reporting import report
-from quarry.sources.sinks import topic_records, write_topic
+from quarry.session import new_work_dir
+from quarry.sources.sinks import batch_writer, topic_records, write_topic
 from quarry.sources.tables import read_table
+from quarry.streaming import runner
 from quarry.streaming import windows as win
+from quarry.streaming.models import newest_lines
+from quarry.streaming.panes import window_panes
 
 EDIT_COLUMNS = ["edit_id", "ts", "received_at", "user_name", "page_title", "byte_diff", "summary"]
 # Chunk lengths of the running scans.  A keyed scan (per page or user) uses
@@ -156,6 +162,27 @@ PANE_SIZE_MS = 10
 PANE_EVERY_MS = 1
 
 
+#: Edits arrive up to two hours late.
+EDIT_DELAY = "3 hours"
+EDIT_STEPS = 3
+
+
+def _edit_panes(spark: SparkSession, data_dir: str, job: str, panes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``panes`` reports while the edits arrive, in several steps and each time after a restart."""
+    work, late = new_work_dir(spark, job), []
+    e = _edits(spark, data_dir).select("edit_id", "page_title", "ts", "received_at", "byte_diff")
+
+    def stream() -> DataFrame:
+        return panes(spark.readStream.schema(e.schema).parquet(f"{work}/edits"))
+
+    def go_on() -> None:
+        late.append(runner.drain(stream(), f"{work}/checkpoint", sink_path=f"{work}/panes", timers=True))
+
+    runner.replay_steps(e, "received_at", EDIT_STEPS, f"{work}/edits", go_on, end=("ts", "1 day"))
+    report(job, dropped=sum(late))
+    return spark.read.schema(stream().schema).parquet(f"{work}/panes")
+
+
 def edit_pane_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early-fired panes of two edit streams co-grouped per page.
 
@@ -163,18 +190,13 @@ def edit_pane_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows are 10 ms of event time; every 1 ms tick of an open window fires
     a pane that holds the window's rows with an earlier time, so a window
     is reported again and again as it fills, and the last pane (at the
-    window end) holds all of it.  Each row is copied into at most
-    size / every panes.
+    window end) holds all of it.
     """
-    e = _edits(spark, data_dir).select("page_title", "ts", "byte_diff")
-    ms = F.floor(F.unix_micros("ts") / 1000).cast("long")
-    ticks = e.select("page_title", "byte_diff", win.window_start_ms(ms, PANE_SIZE_MS).alias("window_start_ms"),
-                     F.explode(win.pane_ticks(ms, PANE_SIZE_MS, PANE_EVERY_MS)).alias("fire_ms"))
-    grow = F.when(F.col("byte_diff") >= 0, F.col("byte_diff"))
-    shrink = F.when(F.col("byte_diff") < 0, F.col("byte_diff"))
-    panes = ticks.groupBy("window_start_ms", "page_title", "fire_ms").agg(
-        F.sort_array(F.collect_list(grow)).alias("growing"), F.sort_array(F.collect_list(shrink)).alias("shrinking"))
-    return panes.select("window_start_ms", "page_title", "fire_ms", "growing", "shrinking")
+    panes = _edit_panes(spark, data_dir, "edit_pane_updates", lambda edits: window_panes(
+        edits, F.unix_millis("ts"), F.col("byte_diff"), PANE_SIZE_MS, PANE_EVERY_MS, EDIT_DELAY,
+        key=F.col("page_title"), side=(F.col("byte_diff") < 0).cast("int")))
+    return panes.select("window_start_ms", F.col("key").alias("page_title"), "fire_ms",
+                        *(F.col(c).cast("array<int>").alias(n) for c, n in (("left", "growing"), ("right", "shrinking"))))
 
 
 def edit_early_panes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +205,10 @@ def edit_early_panes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     A pane has all edits of its window before ``fire_time``; the pane at the
     window's end has them all.
     """
-    e = _edits(spark, data_dir).select("edit_id", F.floor(F.unix_micros("ts") / 1000).cast("long").alias("ms"))
-    panes = e.select("edit_id", win.window_start_ms(F.col("ms"), PANE_SIZE_MS).alias("start"),
-                     F.explode(win.pane_ticks(F.col("ms"), PANE_SIZE_MS, PANE_EVERY_MS)).alias("fire"))
-    return panes.groupBy("start", "fire").agg(F.sort_array(F.collect_list("edit_id")).alias("edit_ids")).select(
-        F.timestamp_millis("start").alias("window_start"), F.timestamp_millis("fire").alias("fire_time"), "edit_ids")
+    panes = _edit_panes(spark, data_dir, "edit_early_panes_fixed", lambda edits: window_panes(
+        edits, F.unix_millis("ts"), F.col("edit_id"), PANE_SIZE_MS, PANE_EVERY_MS, EDIT_DELAY))
+    return panes.select(F.timestamp_millis("window_start_ms").alias("window_start"), F.timestamp_millis("fire_ms").alias("fire_time"),
+                        F.col("left").alias("edit_ids"))
 
 
 EDIT_EARLY_PANES_FIXED_SQL = """
@@ -210,23 +231,35 @@ def edit_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is a least-squares line of ``byte_diff`` on the summary
     length, fitted per window of event time from five sums.  An edit in
     window j is scored by the model of the newest window i < j that had
-    edits; edits before the first model get null.  Every edit's own
-    window is a row of the model table, so the model before it is one ``lag`` away.
+    edits; edits before the first model get null.  The edits come as a stream, by time,
+    and each step goes on with the model table that the one before has written.
     """
+    work = new_work_dir(spark, "edit-models")
     e = _edits(spark, data_dir).select("edit_id", "ts", "byte_diff", "summary")
-    e = e.withColumn("x", F.coalesce(F.length("summary"), F.lit(0)).cast("double")) \
-         .withColumn("y", F.col("byte_diff").cast("double")) \
-         .withColumn("win", F.floor(F.unix_micros("ts") / MODEL_WINDOW_US).cast("long"))
-    stats = e.groupBy("win").agg(F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"),
-                                 F.regr_intercept("y", "x").alias("icpt"), F.avg("y").alias("my"))
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    icpt = F.coalesce(F.col("icpt"), F.col("my"))
-    model = F.struct(F.col("win").alias("model_win"), slope.alias("slope"), icpt.alias("intercept"))
-    before = F.lag(model).over(Window.orderBy("win"))  # one row per window with data
-    scored = e.join(rel.splittable(stats.select("win", before.alias("m"))), "win", "left").select("*", "m.*")
-    return scored.select("edit_id", "ts", "byte_diff",
-                         F.timestamp_micros(F.col("model_win") * MODEL_WINDOW_US).alias("model_window_start"),
-                         (F.col("intercept") + F.col("slope") * F.col("x")).alias("prediction"))
+    length = F.coalesce(F.length("summary"), F.lit(0))
+
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        lined = newest_lines(batch, batch_id, f"{work}/models", F.lit(0), F.floor(F.unix_micros("ts") / MODEL_WINDOW_US),
+                             length, F.col("byte_diff"), flat=True)
+        return lined.select("edit_id", "ts", "byte_diff", F.timestamp_micros(F.col("line.win") * MODEL_WINDOW_US).alias("model_window_start"),
+                            (F.col("line.start") + F.col("line.slope") * length).alias("prediction"))
+
+    def go_on() -> None:
+        stream = spark.readStream.schema(e.schema).parquet(f"{work}/edits")
+        runner.drain(stream, f"{work}/checkpoint", foreach_batch=batch_writer(f"{work}/scores", transform=score))
+
+    runner.replay_steps(e, "ts", EDIT_STEPS, f"{work}/edits", go_on)
+    return spark.read.schema("edit_id long, ts timestamp, byte_diff int, model_window_start timestamp, prediction double") \
+        .parquet(f"{work}/scores").drop("batch_id")
+
+
+EDIT_MODEL_REFRESH_SQL = """
+WITH e AS (SELECT edit_id, ts, byte_diff, coalesce(length(summary), 0) AS x, epoch_us(ts) // 5000000 AS w FROM wiki_edits),
+m AS (SELECT w, CASE WHEN min(x) < max(x) THEN regr_slope(byte_diff, x) ELSE 0 END AS slope,
+             CASE WHEN min(x) < max(x) THEN regr_intercept(byte_diff, x) ELSE avg(byte_diff) END AS start FROM e GROUP BY w)
+SELECT edit_id, e.ts, byte_diff, make_timestamp(m.w * 5000000)::TIMESTAMPTZ AS model_window_start, m.start + m.slope * x AS prediction
+FROM e ASOF LEFT JOIN m ON e.w > m.w
+"""
 
 
 # ---------------------------------------------------------------- data quality

@@ -10,8 +10,10 @@ from quarry.ml import patterns
 from quarry.operators import features as fx
 from quarry.operators import relational as rel
 from quarry.reporting import report
+from quarry.session import new_work_dir
 from quarry.sources.sinks import write_delimited, write_lines
-from quarry.sources.tables import read_table, spread
+from quarry.sources.tables import read_table, spread, stream_table
+from quarry.streaming.joins import enrich_in_order
 
 WEBLOG_KEYWORDS = (" harbor ", " lantern ")
 WEBLOG_MIN_RANK = 40
@@ -140,10 +142,13 @@ def visit_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_rank_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit with the best rank score of its page (null when unranked)."""
-    visits = read_table(spark, data_dir, "web_visits")
-    ranks = read_table(spark, data_dir, "web_ranks")
-    return rel.enrich_with_lookup(visits, rel.best_per_key(ranks, "url", "rank_score"), "url")
+    """Every visit with the best rank score of its page (null when unranked).
+
+    The visits are read as a stream and come out in the order in which they arrived.
+    """
+    work = new_work_dir(spark, "visit-ranks")
+    best = rel.best_per_key(read_table(spark, data_dir, "web_ranks"), "url", "rank_score")
+    return enrich_in_order(stream_table(spark, data_dir, "web_visits"), best, "url", f"{work}/visits", f"{work}/checkpoint")
 
 
 VISIT_RANK_ENRICHMENT_SQL = """

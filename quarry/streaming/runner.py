@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "replay_batch"
 
@@ -28,13 +29,28 @@ def _slice_number(df: DataFrame, order_col: str, n: int) -> Column:
     return F.least(F.floor((at - F.lit(lo)) / float(hi - lo + 1) * n), F.lit(n - 1)).cast("int")
 
 
-def replay_steps(df: DataFrame, order_col: str, n: int, path: str, run: Callable[[], None]) -> None:
+def _last_row(df: DataFrame, time_col: str, after: str) -> DataFrame:
+    """A row whose ``time_col`` is ``after`` later than the latest of ``df``, and nothing else in it."""
+    last = df.agg(F.max(time_col).alias(time_col))
+    wait = F.expr(f"INTERVAL {after}")
+    at = F.col(time_col) + wait if isinstance(df.schema[time_col].dataType, T.TimestampType) else \
+        F.unix_millis(F.timestamp_millis(time_col) + wait)
+    return last.select(*((at if c == time_col else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in df.columns))
+
+
+def replay_steps(df: DataFrame, order_col: str, n: int, path: str, run: Callable[[], None],
+                 end: tuple[str, str] | None = None) -> None:
     """Let ``df`` arrive in ``path`` in ``n`` slices of ``order_col``'s range, and
     call ``run`` after each, which drains a stream over ``path``.  A slice is written by
-    as many tasks as it needs, and all of it is one increment."""
+    as many tasks as it needs, and all of it is one increment.
+
+    ``end`` names the event-time column and a while, such as "1 day", that is longer than any row is late.  Then a last
+    row comes so much later than all others and with no other value, which closes every window."""
     number = _slice_number(df, order_col, n)
     for i in range(n):
         df.where(number == i).write.mode("append").parquet(path)
+        if end and i == n - 1:
+            _last_row(df, *end).write.mode("append").parquet(path)
         run()
 
 
@@ -60,10 +76,38 @@ def read_replay(spark: SparkSession, path: str, schema, files_per_batch: int = 1
             .option("basePath", path).parquet(path))
 
 
+#: For keyed state with timers, and for a full count of late rows.
+TIMER_SETTINGS = {"spark.sql.streaming.stateStore.providerClass":
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+COUNT_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "10000"}
+
+
+def _start(writer, settings: dict[str, str], conf) -> StreamingQuery:
+    """Start a query with settings of its own; it keeps them when they are set back."""
+    before = {k: conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            conf.set(k, v)
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            conf.set(k, v)
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a query has dropped because the watermark had passed their time.
+
+    Joins, duplicate removal and keyed state count every row.  A windowed
+    aggregation counts what is left of them after its first step, which may be fewer.
+    """
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+
+
 def drain(stream: DataFrame, checkpoint: str, *, sink_path: str | None = None, fmt: str = "parquet",
           mode: str = "append", foreach_batch: Callable | None = None, query_name: str | None = None,
-          available_now: bool = True) -> None:
-    """Run ``stream`` into its sink until the input available now is consumed."""
+          available_now: bool = True, timers: bool = False) -> int:
+    """Run ``stream`` into its sink until the input available now is consumed, and
+    return its ``late_rows``.  Set ``timers`` for a stream with ``transformWithState``."""
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if query_name:
         w = w.queryName(query_name)
@@ -73,7 +117,8 @@ def drain(stream: DataFrame, checkpoint: str, *, sink_path: str | None = None, f
         w = w.format(fmt).option("path", sink_path)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    q = _start(w, COUNT_SETTINGS | (TIMER_SETTINGS if timers else {}), stream.sparkSession.conf)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    return late_rows(q)

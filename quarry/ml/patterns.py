@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import splittable
+
 
 def baskets(df: DataFrame, basket_key: str, item: str) -> DataFrame:
     """One basket per key: the sorted set of its distinct items.
@@ -33,47 +36,59 @@ def rules(model: FPGrowthModel) -> DataFrame:
                                          F.col("support").cast("double").alias("support"))
 
 
-def contained_itemsets(basket_df: DataFrame, key: str, sets: DataFrame) -> DataFrame:
-    """``key, items`` for every frequent set contained in a basket.
+#: Baskets that one task compares with the rules of one first item.
+TASK_BASKETS = 20_000
 
-    Works level by level over the set lattice: a set of size k is contained
-    in a basket exactly when its prefix of size k-1 is contained and the
-    basket holds its last item.  Every step joins the matches of the level
-    before with the sets of this level on their prefix, so the work is
-    proportional to the true containments, never to basket x set pairs.
-    """
-    items = basket_df.select(key, F.explode("items").alias("item")).distinct()
-    lattice = sets.select("items", F.size("items").alias("k"),
-                          F.slice("items", 1, F.size("items") - 1).alias("prefix"),
-                          F.element_at("items", -1).alias("last"))
-    max_k = lattice.agg(F.max("k")).first()[0] or 0
-    level = (items.join(lattice.where(F.col("k") == 1), items.item == lattice["last"])
-             .select(key, "items"))
-    found = level
-    for k in range(2, max_k + 1):
-        step = lattice.where(F.col("k") == k).select(F.col("items").alias("_next"), "prefix", "last")
-        level = (level.join(step, level["items"] == step["prefix"])
-                 .select(key, F.col("_next").alias("items"), F.col("last").alias("item"))
-                 .join(items, [key, "item"], "left_semi")
-                 .select(key, "items"))
-        found = found.unionByName(level)
+
+def _consequents(tree: dict, items: list[str], start: int) -> set[str]:
+    """What the rules suggest whose antecedents continue ``tree`` with some of ``items`` from ``start`` on."""
+    found, open_nodes = set(), [(tree, start)]
+    while open_nodes:
+        node, at = open_nodes.pop()
+        found |= node["then"]
+        if len(node["next"]):
+            open_nodes += [(node["next"][item], i + 1) for i, item in enumerate(items[at:], at) if item in node["next"]]
     return found
 
 
+def _prefix_tree(antecedents, consequents) -> dict:
+    root = {"next": {}, "then": set()}
+    for items, then in zip(antecedents, consequents):
+        node = root
+        for item in items:
+            node = node["next"].setdefault(item, {"next": {}, "then": set()})
+        node["then"] = set(then)
+    return root
+
+
 def suggest(model: FPGrowthModel, basket_df: DataFrame, key: str) -> DataFrame:
     """Per basket, the sorted distinct consequents of all rules whose
     antecedent it contains, less the items it already holds; baskets with no
-    suggestion get an empty array."""
-    rule_df = rules(model)
-    by_ante = rule_df.groupBy("antecedent").agg(F.collect_set("consequent").alias("_cons"))
-    # Every prefix of a frequent set is frequent, so the frequent sets form
-    # the lattice the containment test walks.
-    matches = contained_itemsets(basket_df, key, itemsets(model).select("items"))
-    cand = (matches.join(by_ante, matches["items"] == by_ante["antecedent"])
-            .select(key, F.explode("_cons").alias("item")))
-    held = basket_df.select(key, F.explode("items").alias("item"))
-    fresh = cand.join(held, [key, "item"], "left_anti").distinct()
-    per = fresh.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias("_s"))
+    suggestion get an empty array.
+
+    The antecedents with one first item form a prefix tree, which meets the baskets that hold this item and is walked
+    once for each.  Only branches that the basket contains are entered.  The baskets of a
+    popular item are dealt over several tasks, each with the tree.
+    """
+    by_ante = rules(model).groupBy("antecedent").agg(F.collect_set("consequent").alias("then")) \
+        .select(F.get("antecedent", 0).alias("first"), F.slice("antecedent", 2, F.size("antecedent")).alias("rest"), "then")
+    held = basket_df.select(F.col(key).alias("basket"), "items", F.explode("items").alias("first"))
+    counts = held.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / TASK_BASKETS).cast("int").alias("parts"))
+    trees = by_ante.join(counts, "first").select("first", "rest", "then", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = held.join(splittable(counts), "first").select("first", F.pmod(F.xxhash64("basket"), "parts").cast("int").alias("part"), "basket", "items")
+
+    def walk(rule_rows: pd.DataFrame, baskets_here: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(rule_rows) and len(baskets_here):
+            first, tree = rule_rows["first"].iloc[0], _prefix_tree(rule_rows["rest"], rule_rows["then"])
+            for basket, items in zip(baskets_here["basket"], map(list, baskets_here["items"])):
+                fresh = _consequents(tree, items, items.index(first) + 1) - set(items)
+                if fresh:
+                    out.append((basket, sorted(fresh)))
+        return pd.DataFrame(out, columns=["basket", "fresh"], dtype=object)
+
+    kind = basket_df.schema[key].dataType.simpleString()
+    found = trees.groupBy("first", "part").cogroup(dealt.groupBy("first", "part")).applyInPandas(walk, f"basket {kind}, fresh array<string>")
+    per = found.groupBy(F.col("basket").alias(key)).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("fresh")))).alias("_s"))
     out = basket_df.select(key).join(per, key, "left")
     return out.select(key, F.coalesce("_s", F.array().cast("array<string>")).alias("suggestions"))
-

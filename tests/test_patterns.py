@@ -3,10 +3,14 @@
 import itertools
 import random
 
+import pytest
+
 from quarry.ml import patterns
 
 
-def test_sets_rules_and_suggestions_match_counting(spark):
+@pytest.mark.parametrize("task_baskets", [patterns.TASK_BASKETS, 7])
+def test_sets_rules_and_suggestions_match_counting(spark, monkeypatch, task_baskets):
+    monkeypatch.setattr(patterns, "TASK_BASKETS", task_baskets)
     rnd = random.Random(4)
     # Made-up visits; a and b mostly come together, and some rows repeat.
     held = {v: {p for p in "abcdef" if rnd.random() < 0.4} | ({"a", "b"} if rnd.random() < 0.5 else {"f"}) for v in range(60)}

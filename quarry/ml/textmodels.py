@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import explode_tokens
 from quarry.operators.relational import splittable
+from quarry.session import new_work_dir
 
 
 def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: str, label: str,
@@ -28,6 +29,9 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, id_col: str, tokens: s
     a = smoothing
     terms = explode_tokens(train, F.col(tokens), [label], "term")
     per = terms.groupBy("term").agg(*[F.count_if(F.col(label) == c).alias(f"n_{i}") for i, c in enumerate(classes)])
+    path = new_work_dir(train.sparkSession, "term-counts")
+    per.write.parquet(path)  # so that the training texts are tokenized once
+    per = train.sparkSession.read.parquet(path)
     vocab = per.count()
     totals = per.agg(*[F.sum(f"n_{i}").alias(f"t_{i}") for i in range(k)]).first()
     docs = train.groupBy(label).count().collect()

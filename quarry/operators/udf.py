@@ -30,30 +30,6 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-def with_setup(df: DataFrame, setup: Callable[[], object], fn: Callable[[object, pd.DataFrame], pd.DataFrame],
-               schema: str, teardown: Callable[[object], None] | None = None) -> DataFrame:
-    """A per-partition map with set-up and tear-down around the batches.
-
-    ``setup`` runs once per task (open a client, load side data),
-    ``teardown`` always runs at the end of the task.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx = setup()
-        try:
-            for pdf in batches:
-                yield fn(ctx, pdf)
-        finally:
-            if teardown is not None:
-                teardown(ctx)
-    return df.mapInPandas(run, schema)
-
-
-def group_apply(df: DataFrame, keys: Sequence[Column | str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                schema: str) -> DataFrame:
-    """User code that sees one whole group (or key and window) at a time."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
-
-
 def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[pd.Series], object], schema: str) -> DataFrame:
     """Reduce values per key with an associative ``fn`` (a Series to one value).
 

@@ -164,9 +164,13 @@ FROM t
 
 
 def doc_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-dimensional word vectors; each document is the mean of its words'."""
+    """Three-dimensional word vectors; each document is the mean of its words'.
+
+    The texts are trained on in as many parts as the table is read in; the parts' vectors are averaged.
+    """
     t = _tokens(spark, data_dir).where(F.col("tokens").isNotNull())
-    model = mlf.Word2Vec(vectorSize=3, minCount=0, seed=42, inputCol="tokens", outputCol="_v").fit(t)
+    model = mlf.Word2Vec(vectorSize=3, minCount=0, seed=42, numPartitions=t.rdd.getNumPartitions(),
+                         inputCol="tokens", outputCol="_v").fit(t)
     return model.transform(t).select("doc_id", vector_to_array("_v").alias("vector"))
 
 
@@ -185,12 +189,14 @@ def _ws_tokens(df: DataFrame) -> DataFrame:
 
 def fit_quality_model(train: DataFrame, job: str) -> PipelineModel:
     """A logistic model over hashed tokens of ``text``, fitted to ``label``."""
-    pipe = Pipeline(stages=[mlf.HashingTF(inputCol="tokens", outputCol="features", numFeatures=1000),
-                            mlc.LogisticRegression(maxIter=10, regParam=0.001)])
-    model = pipe.fit(_ws_tokens(train))
-    train_acc = model.transform(_ws_tokens(train)).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    report(job, train_accuracy=train_acc)
-    return model
+    hashing = mlf.HashingTF(inputCol="tokens", outputCol="features", numFeatures=1000)
+    # The fit passes over the rows many times; it and the accuracy share one tokenization.
+    rows = hashing.transform(_ws_tokens(train)).select("features", "label").persist()
+    fitted = mlc.LogisticRegression(maxIter=10, regParam=0.001).fit(rows)
+    accuracy = fitted.transform(rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    rows.unpersist()
+    report(job, train_accuracy=accuracy)
+    return PipelineModel([hashing, fitted])
 
 
 def predict_quality(model: PipelineModel, rows: DataFrame, ids: list[str]) -> DataFrame:

@@ -51,11 +51,3 @@ def session_sums(df: DataFrame, ts: str, keys: Sequence[str], value: str, gap: s
 def window_start_ms(ts_ms: Column, size_ms: int) -> Column:
     """Start of the tumbling window holding an epoch-millisecond time."""
     return ts_ms - F.pmod(ts_ms, F.lit(size_ms))
-
-
-def pane_ticks(ts_ms: Column, size_ms: int, every_ms: int) -> Column:
-    """Ticks ``t`` of the row's window at which an early-fired pane holds it:
-    ``start + every, start + 2*every, ..., end`` with ``ts < t``."""
-    start = window_start_ms(ts_ms, size_ms)
-    first = start + (F.floor((ts_ms - start) / every_ms) + 1) * every_ms
-    return F.sequence(first.cast("long"), (start + size_ms).cast("long"), F.lit(every_ms).cast("long"))

@@ -70,6 +70,18 @@ def test_chi_square_equals_the_formula(spark):
     assert abs(got.statistic - ((seen - want) ** 2 / want).sum()) < 1e-9 and got.dof == 2
 
 
+def test_chi_square_equals_mllib_for_every_feature(spark, small_dir):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import ChiSquareTest
+    names = ["l_linenumber", "l_discount", "l_tax", "l_quantity"]
+    items = read_table(spark, small_dir, "lineitem").dropna(subset=[*names, "l_returnflag"])
+    rows = VectorAssembler(inputCols=names, outputCol="v").transform(items.withColumn("y", F.ascii("l_returnflag").cast("double")))
+    want = ChiSquareTest.test(rows, "v", "y", flatten=True).orderBy("featureIndex").collect()
+    got = stats.chi_square_tests(items, "l_returnflag", names).collect()
+    assert [(r.feature, r.dof) for r in got] == [(n, w.degreesOfFreedom) for n, w in zip(names, want)]
+    assert np.allclose([(r.statistic, r.p_value) for r in got], [(w.statistic, w.pValue) for w in want], rtol=1e-6)
+
+
 def test_isotonic_fit_equals_pooling(spark):
     rng = np.random.default_rng(1)
     rows = [(float(x), float(x + 8 * rng.standard_normal())) for x in rng.integers(0, 20, 400)]

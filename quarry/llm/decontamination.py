@@ -105,8 +105,8 @@ def _extend(window: int):
             gram = np.where(n == window, k, n)
             begin, end = at - left, at + gram + right
             out = pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("item_id"), pa.array(begin.astype(np.int32)),
-                 pa.array(end.astype(np.int32))], ["doc_id", "item_id", "begin", "end"])
+                [batch.column("row"), batch.column("item_id"), pa.array(begin.astype(np.int32)),
+                 pa.array(end.astype(np.int32))], ["row", "item_id", "begin", "end"])
             yield out.filter(pa.array(end - begin >= n))
     return run
 
@@ -117,7 +117,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     ``n_hit`` counts the words inside any run of ``window`` words that an item
     also has (or inside a whole shorter item); ``items`` lists the ids of
     these items as sorted strings.  Null and empty texts have no words.
-    Rows that repeat a document id get the union of their hits.
+    Every row is judged by its own text, also if its id is null or repeated.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string"), "text")
@@ -140,16 +140,16 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text")
      .mapInArrow(_scan("doc_id", window, short, 0, known), f"doc_id {kind}, n_words long, prints {_PRINTS}")
-     .write.parquet(f"{where}/documents"))
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{where}/documents"))
     scanned = spark.read.parquet(f"{where}/documents")
 
-    runs = (scanned.select("doc_id", F.inline("prints")).join(postings, ["fp", "length"])
-            .select("doc_id", "at", "around", "item_id", "item_around", "length")
-            .mapInArrow(_extend(window), f"doc_id {kind}, item_id string, begin int, end int"))
-    hits = runs.groupBy("doc_id").agg(
+    runs = (scanned.select("row", F.inline("prints")).join(postings, ["fp", "length"])
+            .select("row", "at", "around", "item_id", "item_around", "length")
+            .mapInArrow(_extend(window), "row long, item_id string, begin int, end int"))
+    hits = runs.groupBy("row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("begin", F.col("end") - 1))))).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("items"))
-    return (scanned.select("doc_id", "n_words").join(hits, "doc_id", "left")
+    return (scanned.select("row", "doc_id", "n_words").join(hits, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
@@ -164,6 +164,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no window with an item, with all their
-    columns.  Rows without an id can't be matched to their hits and stay."""
-    hit = benchmark_overlaps(docs, items, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    columns.  Texts are matched to their hits by a digest, so ids don't matter."""
+    digest = F.md5(docs["text"])
+    found = benchmark_overlaps(docs.select(digest.alias("doc_id"), docs["text"]), items, window)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_digest")).distinct()
+    return docs.join(hit, digest == hit["_digest"], "left_anti")

@@ -2,7 +2,7 @@
 
 1. Every text becomes the set of its word n-grams (hashed) and a min-hash
    signature cut into bands.  Texts with equal sets form one class; only its
-   smallest id goes on.
+   first row goes on.
 2. Rows are shuffled on band hashes.  Documents that share a band are
    compared on their full n-gram sets.
 3. A bucket is cut into blocks, and each pair of blocks is compared in a task of
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import component_labels
+from quarry.llm.numbering import stored_rows
 from quarry.llm.wordhash import mix, ngram_hashes, text_blocks
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -71,8 +72,8 @@ def ngram_hashes_by_row(values: np.ndarray) -> np.ndarray:
 
 
 def document_sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id, content`` (a digest of the n-gram set; null without words)
-    and ``bands`` (one hash per band)."""
+    """``row, doc_id, content`` (a digest of the n-gram set; null without words)
+    and ``bands`` (one hash per band) for ``row, doc_id, text``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, found = [], []
@@ -80,16 +81,16 @@ def document_sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFra
                 content.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
                 found.append(_bands(grams, bands, rows).view(np.int64) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "content", "bands"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                ["row", "doc_id", "content", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, content binary, bands array<long>")
+    return docs.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(
+        sketch, "row long, doc_id long, content binary, bands array<long>")
 
 
 def _links_in_group(group: int, left: list, right: list, similarity: float) -> Iterator[tuple[int, int, int]]:
     """``(doc, links, root)`` for the linked documents of one task; the root is
-    the smallest id that a chain of links within the task reaches.
+    the smallest number that a chain of links within the task reaches.
 
     Each entry is ``(doc, copies, groups, grams)``.  A pair that shares
     several groups is counted in the smallest of them.  Without ``right``, all
@@ -153,7 +154,7 @@ def _verify(similarity: float):
         for batch in batches:
             data = batch.to_pydict()
             for grp, x, y, block, doc, copies, groups, grams in zip(*(data[c] for c in (
-                    "grp", "x", "y", "block", "doc_id", "copies", "groups", "grams"))):
+                    "grp", "x", "y", "block", "rep", "copies", "groups", "grams"))):
                 if (grp, x, y) != key:
                     close()
                     key, sides = (grp, x, y), ([], [])
@@ -165,31 +166,22 @@ def _verify(similarity: float):
 
     def _rows(found: list) -> pa.RecordBatch:
         columns = list(zip(*found)) or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "links", "low"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["rep", "links", "low"])
 
     return run
 
 
-def near_duplicate_classes(docs: DataFrame, n: int = N_WORDS, similarity: float = SIMILARITY,
-                           recall: float = RECALL, rows: int = BAND_ROWS,
-                           block: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """One row per document: ``doc_id, class_id, n_links, n_copies``.
-
-    ``class_id`` is the smallest id among the documents joined to this one by
-    a chain of links (similarity at least ``similarity``), ``n_links`` the
-    number of other documents linked to it directly, and ``n_copies`` how many
-    of these have the same n-gram set.  Null, empty and wordless texts are
-    linked to nothing.  Rows that repeat an id count as copies; a row without an id
-    is a class of its own, with a null ``class_id``.
-    """
+def _row_classes(docs: DataFrame, n: int, similarity: float, recall: float, rows: int, block: int) -> DataFrame:
+    """``row, doc_id, top, n_links, n_copies`` for ``row, doc_id, text``.  ``top`` is the first
+    row of the class by id, as a struct ``no_id, doc_id, row``."""
     spark = docs.sparkSession
     where = new_work_dir(spark, "near-duplicates")
     document_sketches(docs, n, band_count(similarity, recall, rows), rows).write.parquet(f"{where}/sketches")
     sketches = spark.read.parquet(f"{where}/sketches")
-    worded = sketches.where(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
-    classes = worded.groupBy("content").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                            F.min("bands").alias("bands"))
-    classes.write.parquet(f"{where}/classes")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    (sketches.where(F.col("content").isNotNull()).groupBy("content")
+     .agg(F.min(place).alias("top"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"))
+     .withColumn("rep", F.col("top.row")).write.parquet(f"{where}/classes"))
     classes = spark.read.parquet(f"{where}/classes")
 
     # Buckets with the same members are one group: they would repeat the same comparisons.
@@ -208,32 +200,49 @@ def near_duplicate_classes(docs: DataFrame, n: int = N_WORDS, similarity: float
             sets = pa.array([g.tobytes() for g in _text_sets(batch.column("text"), n)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], sets], [*batch.schema.names[1:], "grams"])
 
-    texts = (docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(groups, "rep")
-             .select("text", F.col("rep").alias("doc_id"), "copies", "own")
-             .mapInArrow(grams, "doc_id long, copies long, own array<struct<grp:long,n:long>>, grams binary"))
+    texts = (docs.select(F.col("row").alias("rep"), "text").join(groups, "rep")
+             .select("text", "rep", "copies", "own")
+             .mapInArrow(grams, "rep long, copies long, own array<struct<grp:long,n:long>>, grams binary"))
     blocks = F.ceil(F.col("g.n") / F.lit(block)).cast("int")
     tasks = (texts.withColumn("groups", F.col("own.grp")).select("*", F.explode("own").alias("g"))
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
              .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .select(F.col("g.grp").alias("grp"), F.least("block", "other").alias("x"),
-                     F.greatest("block", "other").alias("y"), "block", "doc_id", "copies", "groups", "grams"))
+                     F.greatest("block", "other").alias("y"), "block", "rep", "copies", "groups", "grams"))
     (tasks.repartition("grp", "x", "y").sortWithinPartitions("grp", "x", "y")
-     .mapInArrow(_verify(similarity), "doc_id long, links long, low long").write.parquet(f"{where}/links"))
+     .mapInArrow(_verify(similarity), "rep long, links long, low long").write.parquet(f"{where}/links"))
     found = spark.read.parquet(f"{where}/links")
 
-    labels = component_labels(found.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    named = (classes.select("content", "rep", "copies")
-             .join(links.withColumnRenamed("doc_id", "rep"), "rep", "left")
-             .join(labels.select(F.col("a").alias("rep"), F.col("b").alias("label")), "rep", "left")
-             .select("content", "copies", "links", F.coalesce("label", "rep").alias("label")))
-    return (sketches.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("content")).alias("content"))
-            .join(named, "content", "left")
-            .select("doc_id", F.coalesce("label", "doc_id").alias("class_id"),
+    labels = component_labels(found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
+    linked = (found.groupBy("rep").agg(F.sum("links").alias("links"))
+              .join(labels.select(F.col("a").alias("rep"), F.col("b").alias("label")), "rep", "left")
+              .select("rep", "links", F.coalesce("label", "rep").alias("label")))
+    tops = linked.join(classes.select("rep", "top"), "rep").groupBy("label").agg(F.min("top").alias("first"))
+    named = (classes.select("content", "rep", "copies", "top").join(linked.join(tops, "label"), "rep", "left")
+             .select("content", "copies", "links", F.coalesce("first", "top").alias("top")))
+    return (sketches.select("row", "doc_id", "content", place.alias("own")).join(named, "content", "left")
+            .select("row", "doc_id", F.coalesce("top", "own").alias("top"),
                     (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
                     F.coalesce(F.col("copies") - 1, F.lit(0)).alias("n_copies")))
 
 
+def near_duplicate_classes(docs: DataFrame, n: int = N_WORDS, similarity: float = SIMILARITY,
+                           recall: float = RECALL, rows: int = BAND_ROWS,
+                           block: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """One row per document: ``doc_id, class_id, n_links, n_copies``.
+
+    ``class_id`` is the smallest id among the documents joined to this one by
+    a chain of links (similarity at least ``similarity``), ``n_links`` the
+    number of other documents linked to it directly, and ``n_copies`` how many
+    of these have the same n-gram set.  Null, empty and wordless texts are
+    linked to nothing.  Every row is a document of its own, also if its id is null or
+    repeated; ``class_id`` is null if no document of the class has an id.
+    """
+    stored = stored_rows(docs.select("doc_id", "text"), "documents").select("row", "record.*")
+    return _row_classes(stored, n, similarity, recall, rows, block).select(
+        "doc_id", F.col("top.doc_id").alias("class_id"), "n_links", "n_copies")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -241,13 +250,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """One document of every near-duplicate class, the one with the smallest
-    id, with all its columns.  Of rows that repeat an id, one stays.  Rows without
-    an id can't be told apart by it and all stay."""
-    classes = near_duplicate_classes(docs).where(F.col("doc_id").isNotNull())
-    path = new_work_dir(docs.sparkSession, "classes")
-    (classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
-     .where("n > 1 or class_id != doc_id").write.parquet(path))
-    special = docs.sparkSession.read.parquet(path)
-    repeated = special.where("class_id = doc_id").select("doc_id")
-    return (docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-            .union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+    id, with all its columns.  Rows are told apart by themselves, so null and
+    repeated ids lose no text; a document without an id stays only if no copy has one."""
+    stored = stored_rows(docs, "documents")
+    classes = _row_classes(stored.select("row", "record.doc_id", "record.text"), N_WORDS, SIMILARITY, RECALL, BAND_ROWS,
+                           BLOCK_DOCUMENTS)
+    path = new_work_dir(docs.sparkSession, "copies")
+    classes.where("row != top.row").select("row").write.parquet(path)
+    return stored.join(docs.sparkSession.read.parquet(path), "row", "left_anti").select("record.*")

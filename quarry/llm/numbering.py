@@ -1,4 +1,4 @@
-"""Positions of rows within keys of any size."""
+"""Numbers for rows: unique ones, and positions within keys of any size."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from quarry.session import new_work_dir
 
 
+def stored_rows(df: DataFrame, label: str) -> DataFrame:
+    """Store the table once as ``row, record``: a number that no other row has, and a struct
+    of all columns.  Joins on the number tell rows apart whose ids are null or repeated."""
+    path = new_work_dir(df.sparkSession, label)
+    (df.select(F.struct(*(df[c] for c in df.columns)).alias("record"))
+     .select(F.monotonically_increasing_id().alias("row"), "record").write.parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], at: str = "at", n: str = "n") -> DataFrame:
     """Add ``at``, the row's place in its key by ``order`` (from 0, nulls first), and
     ``n``, the number of rows of the key.

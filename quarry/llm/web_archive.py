@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.numbering import stored_rows
 from quarry.operators.ordered import running_aggregate
 
 #: Headers that a 304 answer renews.
@@ -55,7 +56,8 @@ def resolve_revisits(records: DataFrame, chunk_seconds: int = CHUNK_SECONDS) ->
     ``records`` has ``record_id, kind`` ("response" or "revisit"), ``url,
     fetched_at, status, digest`` (of the body) and ``headers`` (a map).  Only
     responses with status 200 count, and only those strictly before the revisit.  Of
-    several at one time, the largest ``record_id`` is taken.
+    several at one time, the largest ``record_id`` is taken.  Rows that repeat a
+    record or its id are records of their own, so each revisit row gives one row.
 
     ``outcome`` is "resolved" if every validator that both sides have agrees
     (entity tag, modification time, digest), "unchecked" if they have none in
@@ -63,25 +65,28 @@ def resolve_revisits(records: DataFrame, chunk_seconds: int = CHUNK_SECONDS) ->
     (also for a null url or time).  ``headers`` are the response's with the
     renewed ones of the revisit, or the revisit's own where nothing is resolved.
     """
-    events = records.select("record_id", "kind", canonical_url(F.col("url")).alias("page"),
+    columns = ("record_id", "kind", "url", "fetched_at", "status", "digest", "headers")
+    records = stored_rows(records.select(*columns), "records").select("row", "record.*")
+    events = records.select("row", "record_id", "kind", canonical_url(F.col("url")).alias("page"),
                             F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"), "status")
     full = (F.col("kind") == "response") & (F.col("status") == 200)
     dated = running_aggregate(
         events.where((full | (F.col("kind") == "revisit")) & F.col("page").isNotNull() & F.col("at").isNotNull()),
         ["page"], [F.col("at")], F.floor(F.col("at") / (chunk_seconds * 1_000_000)),
-        F.when(full, F.struct("at", "record_id")), "earlier", how="max", inclusive=False, by_range=True)
-    source = dated.where("kind = 'revisit'").select("record_id", F.col("earlier.record_id").alias("response_id"))
+        F.when(full, F.struct("at", "record_id", "row")), "earlier", how="max", inclusive=False, by_range=True)
+    source = dated.where("kind = 'revisit'").select("row", F.col("earlier.row").alias("response"))
     responses = records.where(full).select(
-        F.col("record_id").alias("response_id"), F.col("digest").alias("old_digest"), _headers("headers").alias("old"))
+        F.col("row").alias("response"), F.col("record_id").alias("response_id"), F.col("digest").alias("old_digest"),
+        _headers("headers").alias("old"))
     revisits = records.where("kind = 'revisit'").select(
-        "record_id", canonical_url(F.col("url")).alias("page"), "digest", _headers("headers").alias("new"))
-    both = revisits.join(source, "record_id", "left").join(responses, "response_id", "left")
+        "row", "record_id", canonical_url(F.col("url")).alias("page"), "digest", _headers("headers").alias("new"))
+    both = revisits.join(source, "row", "left").join(responses, "response", "left")
 
     pairs = [(F.col("digest"), F.col("old_digest")), *((_value("new", n), _value("old", n)) for n in ("etag", "last-modified"))]
     differs, agrees = F.lit(False), F.lit(False)
     for a, b in pairs:
         differs, agrees = differs | F.coalesce(a != b, F.lit(False)), agrees | F.coalesce(a == b, F.lit(False))
-    outcome = (F.when(F.col("response_id").isNull(), "missing").when(differs, "changed").when(agrees, "resolved")
+    outcome = (F.when(F.col("response").isNull(), "missing").when(differs, "changed").when(agrees, "resolved")
                .otherwise("unchecked"))
     renewed = F.filter("new", lambda h: h["name"].isin(*RENEWED_HEADERS))
     kept = F.filter("old", lambda h: ~F.exists(renewed, lambda r: r["name"] == h["name"]))

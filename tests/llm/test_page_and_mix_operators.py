@@ -119,6 +119,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
         4: (1, "resolved"), 5: (2, "changed"), 6: (None, "missing"), 7: (None, "missing"), 8: (2, "unchecked")}
     assert got[4].headers == {"etag": "1", "date": "y", "content-type": "html"}
     assert web_archive.resolve_revisits(table.limit(0)).count() == 0
+    twice = web_archive.resolve_revisits(table.union(table)).collect()
+    assert sorted((r.record_id, r.response_id or 0, r.outcome) for r in twice) == sorted(
+        2 * [(k, r.response_id or 0, r.outcome) for k, r in got.items()])
 
 
 def test_stages_take_odd_documents(spark, odd_docs, tmp_path):

@@ -71,7 +71,29 @@ def test_near_duplicates_equal_all_pairs(spark, words):
 def test_one_row_per_class_is_kept(spark, odd_docs):
     kept = near_duplicates.keep_one_per_class(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5", "6", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5", "6", "7", "8"]
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(40))
+
+    # One id on two texts, rows without an id, and a whole row twice.
+    rows = [(0, text("a")), (5, text("a") + " end"), (5, text("b")), (7, text("c")), (None, text("d")), (None, text("c")),
+            (9, text("e")), (9, text("e")), (None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_per_class(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[i] for i in (0, 2, 3, 4, 6, 8)], key=str)
+    got = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, [
+        (0, 0, 1, 0), (5, 0, 1, 0), (5, 5, 0, 0), (7, 7, 1, 1), (None, None, 0, 0), (None, 7, 1, 1), (9, 9, 1, 1), (9, 9, 1, 1),
+        (None, None, 0, 0)]))
+
+    items = spark.createDataFrame([(1, text("b")), (2, text("d"))], "item_id long, text string")
+    hits = sorted(str((r.doc_id, r.n_hit)) for r in decontamination.benchmark_overlaps(docs, items).collect())
+    assert hits == sorted(map(str, [(0, 0), (5, 0), (5, 40), (7, 0), (None, 40), (None, 0), (9, 0), (9, 0), (None, 0)]))
+    clean = [(r.doc_id, r.text) for r in decontamination.drop_contaminated(docs, items).collect()]
+    assert sorted(clean, key=str) == sorted([r for i, r in enumerate(rows) if i not in (2, 4)], key=str)
 
 
 def test_winnowing_equals_a_window_search(spark, words):

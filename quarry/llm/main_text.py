@@ -7,7 +7,8 @@ smoothed over neighbouring nodes, fused by multiplication and cut at a threshold
 the nodes above it point to the element that holds the article.  All its
 text is kept, but for elements that say themselves that they are something else
 (navigation, adverts, forms, comments).  Such a claim is not believed of an element
-that wraps the article itself, like a form around the whole page.
+that wraps the article itself, like a form around the whole page, nor of a section whose id
+only repeats its heading.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ ASIDE_WORDS = frozenset(
     "notice popup modal overlay newsletter subscribe subscription signup comment comments disqus reply replies respond "
     "discussion sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer masthead share sharing social "
     "related recommended widget toolbar pagination pager contentinfo complementary search login alert".split())
+COMMENT_WORDS = frozenset("comment comments disqus reply replies respond discussion form".split())
 ARTICLE = frozenset(["article", "main"])
+LISTED = frozenset("ul ol dl table pre".split())
 THRESHOLD = 1.0  # times the standard deviation of the fused ratios
 #: Marked elements whose main text is longer than so many times the rest of the page are wrappers.
 WRAPPER_RATIO = 10
@@ -45,6 +48,7 @@ WRAPPER_RATIO = 10
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ID = re.compile(r"""\bid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?。，、]")
@@ -52,11 +56,12 @@ _MARKS = re.compile(r"[.,;:!?。，、]")
 
 class Element(NamedTuple):
     tag: str
-    path: tuple
+    path: int  # the same number for the same tags from the root to here
     parent: Element | None
     skipped: bool
-    marks: tuple  # (path, words) of each element around it that may be no part of the article
+    marks: tuple | None  # ((path, words), outer marks): elements around it that may be no part of the article
     article: Element | None  # the outermost article around it
+    titled: tuple  # (letters of the id, mark) if an id speaks against the element
 
 
 class Node(NamedTuple):
@@ -81,13 +86,17 @@ def _aside_words(tag: str, attributes: str) -> frozenset:
     return ASIDE_WORDS.intersection(w.lower() for w in _WORDS.findall(names)) if names else frozenset()
 
 
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalnum, text)).lower()
+
+
 def text_nodes(page: str) -> list[Node]:
     """Blocks of visible text in page order.  Broken markup is read as
     browsers do where it matters: open paragraphs end at the next block, and
     end tags without a start are ignored."""
-    root = Element("", (), None, False, (), None)
+    root = Element("", 0, None, False, None, None, ())
     now, nodes, pieces, linked, in_link, at = root, [], [], 0, 0, 0
-    low = None
+    low, paths, is_open = None, {}, Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -133,23 +142,28 @@ def text_nodes(page: str) -> list[Node]:
             flush()
         elif closing:
             flush()
-            e = now
-            while e is not root and e.tag != tag:
-                e = e.parent
-            if e is not root:
-                now, in_link = e.parent, 0
+            if is_open[tag]:
+                while now.tag != tag:
+                    is_open[now.tag] -= 1
+                    now = now.parent
+                is_open[tag] -= 1
+                now, in_link = now.parent, 0
         else:
             flush()
             e = now
-            if e.tag == "p":
-                e = e.parent
-            if tag in ("li", "dt", "dd", "tr", "td", "th") and e.tag == tag:
-                e = e.parent
+            for ended in ("p", tag if tag in ("li", "dt", "dd", "tr", "td", "th") else "p"):
+                if e.tag == ended:
+                    is_open[ended] -= 1
+                    e = e.parent
+            is_open[tag] += 1
             aside = e.skipped or _is_aside(tag, m[3], e)
-            path, words, marks = (*e.path[-30:], tag), _aside_words(tag, m[3]), e.marks
-            if words and (path, words) not in marks:
-                marks = (*marks, (path, words))
-            new = Element(tag, path, e, aside, marks, e.article)
+            path = paths.setdefault((e.path, tag), len(paths) + 1)
+            words, marks, titled = _aside_words(tag, m[3]), e.marks, ()
+            if words:
+                marks, name = ((path, words), marks), _ID.search(m[3])
+                if name and not words & COMMENT_WORDS:
+                    titled = (_letters(name[1] or name[2] or name[3] or ""), marks[0])
+            new = Element(tag, path, e, aside, marks, e.article, titled)
             now = new._replace(article=new) if tag in ARTICLE and not e.article else new
     flush()
     return nodes
@@ -157,7 +171,7 @@ def text_nodes(page: str) -> list[Node]:
 
 def _with_high_ratios(nodes: list[Node]) -> list[Node]:
     # Ratios per path: unlinked characters and punctuation marks per node.
-    paths: dict[tuple, list[float]] = {}
+    paths: dict[int, list[float]] = {}
     for n in nodes:
         total = paths.setdefault(n.element.path, [0, 0, 0])
         total[0] += max(len(n.text) - n.linked, 0)
@@ -171,18 +185,46 @@ def _with_high_ratios(nodes: list[Node]) -> list[Node]:
     return [n for n, x in zip(nodes, fused) if x >= THRESHOLD * fused.std()]
 
 
+def _named_by_headings(nodes: list[Node]) -> set[tuple]:
+    """Marks of elements whose id repeats their first text, as tools make ids from
+    headings, unless links follow it."""
+    seen, named = set(), set()
+    for n, follower in zip(nodes, [*nodes[1:], nodes[-1]]):
+        e = n.element
+        while e is not None and id(e) not in seen:
+            seen.add(id(e))
+            if e.titled and e.titled[0] == _letters(n.text) and 2 * follower.linked < len(follower.text):
+                named.add(e.titled[1])
+            e = e.parent
+    return named
+
+
+def _outermost(marks: tuple | None, wrappers: set[tuple], known: dict) -> tuple | None:
+    """The outermost mark that is no wrapper's; ``known`` keeps what was found."""
+    passed = []
+    while marks is not None and id(marks) not in known:
+        passed.append(marks)
+        marks = marks[1]
+    found = None if marks is None else known[id(marks)]
+    for m in reversed(passed):
+        if found is None and m[0] not in wrappers:
+            found = m[0]
+        known[id(m)] = found
+    return found
+
+
 def _without_asides(nodes: list[Node]) -> list[Node]:
     """Drop the nodes inside marked elements, but for those that wrap the main
     text.  Elements with the same path and words play the same part."""
     if not any(n.element.marks for n in nodes):
         return nodes
     chosen = {id(n) for n in _with_high_ratios(nodes)}
-    wrappers: set[tuple] = set()
+    wrappers = _named_by_headings(nodes)
     while True:
-        free, free_article, held, articles = 0, False, Counter(), {}
+        free, free_article, held, articles, known = 0, False, Counter(), {}, {}
         for n in nodes:
             e, size = n.element, max(len(n.text) - n.linked, 0)
-            mark = next((m for m in e.marks if m not in wrappers), None)
+            mark = _outermost(e.marks, wrappers, known)
             if mark is None:
                 free += size
                 free_article = free_article or e.article is not None
@@ -195,10 +237,15 @@ def _without_asides(nodes: list[Node]) -> list[Node]:
             # The page's only article is inside.
             found = [m for m, sizes in articles.items() if len(sizes) == 1 and sizes.total() > free]
         if not found:
-            return [n for n in nodes if wrappers.issuperset(n.element.marks)]
+            return [n for n in nodes if _outermost(n.element.marks, wrappers, known) is None]
         wrappers.add(max(found, key=held.__getitem__))
 
 
+def _is_inner(e: Element | None) -> bool:
+    """Whether an element has a parent below the page's body."""
+    return e is not None and e.parent is not None and e.parent.tag not in ("", "html", "body")
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by single spaces."""
     nodes = _without_asides(text_nodes(page or ""))
@@ -209,14 +256,31 @@ def main_text(page: str | None) -> str:
         chosen = [n for n in chosen if n.element.article]
     holders = {id(n.element.article or n.element.parent or n.element) for n in chosen}
 
+    known: dict[int, bool] = {}
+
     def inside(e: Element | None) -> bool:
-        while e is not None:
-            if id(e) in holders or e.article and id(e.article) in holders:
-                return True
+        passed, found = [], False
+        while e is not None and not found:
+            if id(e) in known:
+                found = known[id(e)]
+                break
+            passed.append(id(e))
+            found = id(e) in holders or e.article is not None and id(e.article) in holders
+            e = e.parent
+        known.update(dict.fromkeys(passed, found))
+        return found
+
+    # Lists and tables may have a holder of their own beside that of the paragraphs.
+    around = {id(n.element.parent.parent) for n in chosen if not n.element.article and _is_inner(n.element.parent)}
+
+    def beside(n: Node) -> bool:
+        e, listed = n.element, False
+        while _is_inner(e) and id(e.parent) not in around:
+            listed = listed or e.tag in LISTED
             e = e.parent
-        return False
+        return (listed or e.tag in LISTED) and _is_inner(e) and 2 * n.linked < len(n.text)
 
-    return " ".join(n.text for n in nodes if inside(n.element))
+    return " ".join(n.text for n in nodes if inside(n.element) or around and beside(n))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

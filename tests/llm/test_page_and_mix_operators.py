@@ -32,6 +32,28 @@ def test_main_text_inside_marked_wrappers():
     assert main_text.main_text(long % f"<div><div>{BODY}</div></div>") == TEXT
 
 
+def test_sections_named_by_their_headings_stay():
+    text = "A paragraph of the article, with commas, clauses and a full stop. It goes on for a while, as such texts do."
+    page = f"""<main><h1>T</h1><p>{text}</p><section id='search-options'><h2>Search options</h2><p>{text}</p></section>
+      <h2 id=Related_work>Related work</h2><p>Short.</p><section id="comments"><h2>Comments</h2><p>{text}</p></section>
+      <div id="related"><h3>Related</h3><ul><li><a href="/x">Another page</a></ul></div></main>"""
+    assert main_text.main_text(page) == f"T {text} Search options {text} Related work Short."
+
+
+def test_lists_beside_the_paragraphs_stay():
+    text = "A paragraph of the text, with commas, clauses and a full stop. It goes on for a while."
+    page = f"""<body><div id="page"><div><p>{text}<p>{text}</div><div><ul><li>one<li>two</ul><table><tr><td>cell</table></div>
+      <div><ul><li><a href="/a">Alpha</a><li><a href="/b">Beta</a></ul></div></div></body>"""
+    assert main_text.main_text(page) == f"{text} {text} one two cell"
+
+
+def test_stray_end_tags_are_cheap():
+    import time
+    start = time.process_time()
+    assert main_text.main_text("<div>" * 8000 + "a text" + "</p>" * 40_000) == "a text"
+    assert time.process_time() - start < 5
+
+
 def test_url_rules_equal_a_plain_search():
     rng = random.Random(1)
     rules = [("org", "/", "allow"), ("a.org", "/b/", "block"), ("a.org", "/b/c", "allow"), ("b.a.org", "/b", "block"), ("com", "/c/1", "block")]

@@ -35,16 +35,21 @@ LOOK_ALIKES = {
 }
 #: Log-costs of the channel: a look-alike, a wildcard, a dropped repeat or filler.
 LOOK_ALIKE_COST, WILDCARD_COST, REPEAT_COST, FILLER_COST = 1.0, 3.5, 0.7, 0.3
+#: Log-cost of a number at the end of a word that is meant as one (``covid19``), per digit.
+NUMBER_COST = 8.0
 FILLERS = " .-_"
 
 #: Word beginnings of these byte lengths are features, besides whole words.
 PREFIX_BYTES = (4, 5, 6, 7)
-#: Labelled documents per class that the model is fitted on, and features it has, at most.
-TRAINING_ROWS, MAX_FEATURES = 4_000, 5_000
+#: Labelled documents per class that the model is fitted on, at most.
+TRAINING_ROWS = 4_000
 
 _SIGNS = "".join(map(re.escape, LOOK_ALIKES))
 _SPACED = re.compile(r"(?<![^\W_])[A-Za-z0-9@$!|](?:[ ._\-*][A-Za-z0-9@$!|]){2,}(?![^\W_])")
 _WORD = re.compile(rf"[^\s.,;:?()\[\]\"'<>#%&/\\=]+")
+_NUMBERED = re.compile(r"([a-z]{2,})([0-9]+)", re.A)
+#: The parts of a word between joints; single letters in a row are one part.
+_PART = re.compile(r"(?<![^._\-])[^._\-](?:[._\-]+[^._\-](?![^._\-]))+|[^._\-]+")
 _MIXED = re.compile(
     rf"[A-Za-z][{_SIGNS}._\-]+[A-Za-z]|^[{_SIGNS}]+[A-Za-z]{{2}}|[A-Za-z][{_SIGNS}]+$|([A-Za-z])\1\1", re.I | re.A)
 
@@ -94,9 +99,17 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 
 
 def decode(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind ``word``."""
-    paths = {(0, 0): (0.0, "")}
+    """The likeliest plain word behind ``word``; itself, if it more likely ends in a number."""
     word = word.lower()
+    score, text = _decode(word, model)
+    numbered = _NUMBERED.fullmatch(word)
+    if numbered and _decode(numbered[1], model)[0] - NUMBER_COST * len(numbered[2]) >= score:
+        return word
+    return text
+
+
+def _decode(word: str, model: np.ndarray) -> tuple[float, str]:
+    paths = {(0, 0): (0.0, "")}
     signs = [LOOK_ALIKES.get(ch, ch)[0] for ch in word if ch not in FILLERS]
     # Two equal letters are common in plain words; only longer runs are made up.
     runs = iter([n > 2 for n in (len(list(g)) for _, g in groupby(signs)) for _ in range(n)])
@@ -126,10 +139,10 @@ def decode(word: str, model: np.ndarray) -> str:
             elif not options:
                 offer((0, 0), score, text + ch)
         paths = best
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())
 
 
-def _decode_wildcards(rest: str, stretched: list[bool], paths: dict, model: np.ndarray) -> str:
+def _decode_wildcards(rest: str, stretched: list[bool], paths: dict, model: np.ndarray) -> tuple[float, str]:
     """Go on from ``paths`` over the rest of a word.  A wildcard opens every letter
     after every pair of letters, so all pairs are handled at once."""
     score = np.full((27, 27), -np.inf)
@@ -164,23 +177,28 @@ def _decode_wildcards(rest: str, stretched: list[bool], paths: dict, model: np.n
             new[drop], back[drop], added[drop] = score[drop] - FILLER_COST, here[drop], 0
         steps.append((ch, back, added))
         score = new
-    at, text = divmod(int((score + model[:, :, 0]).argmax()), 27), []
+    final = score + model[:, :, 0]
+    at, text = divmod(int(final.argmax()), 27), []
     for ch, back, added in reversed(steps):
         if added[at]:
             text.append(ch if added[at] < 0 else chr(96 + added[at]))
         at = divmod(int(back[at]), 27)
-    return paths[at][1] + "".join(reversed(text))
+    return float(final.max()), paths[at][1] + "".join(reversed(text))
 
 
 def restore_text(text: str, decoder) -> str:
     """Replace disguised words by what ``decoder`` makes of them.  Exclamation
-    marks at the end of a word are no part of it."""
+    marks at the end of a word are no part of it.  The parts of a hyphenated or dotted word
+    are words of their own, unless they are single letters."""
     def restore(word: str) -> str:
         body = word.rstrip("!")
         return decoder(body) + word[len(body):]
 
+    def restore_mixed(found: re.Match) -> str:
+        return restore(found[0]) if _MIXED.search(found[0].rstrip("!")) else found[0]
+
     text = _SPACED.sub(lambda m: restore(m[0]), text)
-    return _WORD.sub(lambda m: restore(m[0]) if _MIXED.search(m[0].rstrip("!")) else m[0], text)
+    return _WORD.sub(lambda m: _PART.sub(restore_mixed, m[0]) if _MIXED.search(m[0].rstrip("!")) else m[0], text)
 
 
 def _disguised(b: TextBlock) -> np.ndarray:
@@ -247,8 +265,8 @@ class WordModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit_word_model(docs: DataFrame, labels: DataFrame, letters: np.ndarray, rows: int = TRAINING_ROWS,
-                   max_features: int = MAX_FEATURES) -> WordModel:
+def fit_word_model(docs: DataFrame, labels: DataFrame, letters: np.ndarray,
+                   rows: int = TRAINING_ROWS) -> WordModel:
     """Fit on at most ``rows`` labelled documents of each class, picked by a
     hash of their id.  ``labels`` has ``doc_id, toxic``; rows with a null are not used.
 
@@ -286,8 +304,7 @@ def fit_word_model(docs: DataFrame, labels: DataFrame, letters: np.ndarray, rows
     ratio = F.log((bad + 0.5) / (n[1] + 1)) - F.log((good + 0.5) / (n[0] + 1))
     chosen = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
               .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-              .where((bad >= 3) & (ratio > 1.5)).withColumn("gain", bad * ratio).where("gain > 10")
-              .orderBy(F.desc("gain"), "feature").limit(max_features))
+              .where((bad >= 3) & (ratio > 1.5)).where(bad * ratio > 10))  # the sample bounds their number
     features = np.sort(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
     model = WordModel(features, np.zeros(len(features)), 0.0)
     wanted = F.array_intersect("features", F.lit([int(x) for x in features.view(np.int64)]) if len(features)

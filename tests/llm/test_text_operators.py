@@ -207,12 +207,17 @@ def test_disguised_words_are_restored_and_scored(spark):
     letters = toxicity.letter_model(toxicity.letter_counts(table))
     for word, want in {"gr0bn1k": "grobnik", "v i l z o r": "vilzor", "v.i.l.z.o.r": "vilzor", "grooobnik": "grobnik", "river!": "river!"}.items():
         assert toxicity.restore_text(word, lambda w: toxicity.decode(w, letters)) == want
+    for word, want in {"river-grobnik": "river-grobnik", "river-gr0bn1k": "river-grobnik", "v-i-l-z-o-r": "vilzor",
+                       "river19": "river19"}.items():
+        assert toxicity.restore_text(word, lambda w: toxicity.decode(w, letters)) == want
     model = toxicity.fit_word_model(table.where("doc_id % 5 != 0"), table.where("doc_id % 5 != 0"), letters)
     held = {r.doc_id: r.score for r in toxicity.toxicity_scores(table.where("doc_id % 5 = 0"), model, letters).collect()}
     assert all((held[i] >= 0.5) == (i % 4 == 0) for i in held)
-    hidden = spark.createDataFrame([(1, "the gr0bn1k sings"), (2, "the r1ver sings"), (3, None), (4, "")], DOCS)
+    hidden = spark.createDataFrame([(1, "the gr0bn1k sings"), (2, "the r1ver sings"), (3, None), (4, ""),
+                                    (5, "the river-grobnik sings"), (6, "the river grobnik sings")], DOCS)
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(hidden, model, letters).collect()}
     assert scores[1] >= 0.5 > max(scores[2], scores[3], scores[4])
+    assert scores[5] == scores[6] >= 0.5
 
 
 def test_every_text_with_a_disguise_is_restored():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import splittable
+from quarry.session import new_work_dir
 
 
 def baskets(df: DataFrame, basket_key: str, item: str) -> DataFrame:
@@ -61,18 +62,30 @@ def _prefix_tree(antecedents, consequents) -> dict:
     return root
 
 
+def held_items(basket_df: DataFrame, key: str, by_ante: DataFrame) -> DataFrame:
+    """``first, basket, items`` for every item of a basket that begins a rule; ``items`` are those of the basket that occur in rules."""
+    # Every item of a rule is frequent, so there are at most (mean basket size / support) of them.
+    named = by_ante.select(F.explode(F.concat(F.array("first"), "rest", "then")).alias("item")).agg(F.collect_set("item").alias("named"))
+    firsts = by_ante.select("first").distinct()
+    return (basket_df.crossJoin(F.broadcast(named)).select(F.col(key).alias("basket"), F.array_intersect("items", "named").alias("items"))
+            .select("*", F.explode("items").alias("first")).join(F.broadcast(firsts), "first", "left_semi"))
+
+
 def suggest(model: FPGrowthModel, basket_df: DataFrame, key: str) -> DataFrame:
     """Per basket, the sorted distinct consequents of all rules whose
     antecedent it contains, less the items it already holds; baskets with no
     suggestion get an empty array.
 
+    Baskets are first cut down to the items that occur in rules, so the rare pages of a busy visitor are never copied.
     The antecedents with one first item form a prefix tree, which meets the baskets that hold this item and is walked
     once for each.  Only branches that the basket contains are entered.  The baskets of a
     popular item are dealt over several tasks, each with the tree.
     """
-    by_ante = rules(model).groupBy("antecedent").agg(F.collect_set("consequent").alias("then")) \
-        .select(F.get("antecedent", 0).alias("first"), F.slice("antecedent", 2, F.size("antecedent")).alias("rest"), "then")
-    held = basket_df.select(F.col(key).alias("basket"), "items", F.explode("items").alias("first"))
+    spark, path = basket_df.sparkSession, new_work_dir(basket_df.sparkSession, "rules")
+    (rules(model).groupBy("antecedent").agg(F.collect_set("consequent").alias("then"))
+     .select(F.get("antecedent", 0).alias("first"), F.slice("antecedent", 2, F.size("antecedent")).alias("rest"), "then").write.parquet(path))
+    by_ante = spark.read.parquet(path)  # stored, since the sets would be mined again for every use
+    held = held_items(basket_df, key, by_ante)
     counts = held.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / TASK_BASKETS).cast("int").alias("parts"))
     trees = by_ante.join(counts, "first").select("first", "rest", "then", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     dealt = held.join(splittable(counts), "first").select("first", F.pmod(F.xxhash64("basket"), "parts").cast("int").alias("part"), "basket", "items")

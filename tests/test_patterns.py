@@ -38,3 +38,12 @@ def test_sets_rules_and_suggestions_match_counting(spark, monkeypatch, task_bask
 
     want = {v: sorted({last for first, last in rules if set(first) <= pages} - pages) for v, pages in held.items()}
     assert {r.visitor: r.suggestions for r in patterns.suggest(model, baskets, "visitor").collect()} == want
+
+
+def test_rare_pages_are_not_copied(spark):
+    # Made-up visits: one busy visitor opened 500 pages that nobody else did.
+    rows = [(v, ["a", "b"]) for v in range(20)] + [(99, sorted(["a"] + [f"rare{i}" for i in range(500)]))]
+    rules = spark.createDataFrame([("a", [], ["b"])], "first string, rest array<string>, then array<string>")
+    held = patterns.held_items(spark.createDataFrame(rows, "visitor int, items array<string>"), "visitor", rules)
+    assert {r.basket: (r["first"], r["items"]) for r in held.collect()} == {v: ("a", ["a", "b"]) for v in range(20)} | {99: ("a", ["a"])}
+    assert held.count() == 21

@@ -163,6 +163,26 @@ def test_service_answers_in_and_out_of_order():
             list(answers([1, 0], lambda n: 1 // n, 5, ordered=ordered))
 
 
+def test_a_slow_answer_holds_up_no_new_requests():
+    import time
+
+    from quarry.streaming.services import answers
+    begun, seen, now = [], [], []
+
+    def slow_first(n):
+        begun.append(n)
+        now.append(n)
+        seen.append(len(now))
+        time.sleep(0.5 if n == 0 else 0.01)
+        if n == 0:
+            seen.append(-len(begun))
+        now.remove(n)
+        return n
+
+    assert [n for _, n in answers(list(range(30)), slow_first, 5)] == list(range(30))
+    assert min(seen) == -30 and max(seen) <= 5  # all others were asked meanwhile, never more than five at a time
+
+
 def test_stream_delta_trigger_equals_table(spark, small_dir, tmp_path):
     from quarry.operators.triggers import delta_trigger_max
     from quarry.plans import cars

@@ -177,3 +177,17 @@ def test_job_outputs_are_written(spark, small_dir, tmp_path):
     assert spark.read.text(f"{tmp_path}/pages").count() == web.weblog_analysis(spark, small_dir).count()
     report = edits.run_empty_fields_report(spark, small_dir, f"{tmp_path}/kept")
     assert report.count() == 3 and spark.read.parquet(f"{tmp_path}/kept").count() == edits.complete_edits(spark, small_dir).count()
+
+
+def test_image_features_come_in_small_batches():
+    import numpy as np
+    import pyarrow as pa
+
+    from quarry.operators.images import CHUNK, feature_batches
+    n = 2 * CHUNK + 5
+    pixels = np.random.default_rng(1).integers(0, 256, (n, 48), dtype=np.uint8)
+    table = pa.record_batch({"image_id": range(n), "split": ["train"] * n, "label": [0] * n, "pixels": [p.tobytes() for p in pixels],
+                             "height": [4] * n, "width": [4] * n, "channels": [3] * n})
+    out = list(feature_batches(iter([table]), 4))
+    assert [len(b) for b in out] == [CHUNK, CHUNK, 5]
+    assert np.array_equal(np.array([f for b in out for f in b.column("features").to_pylist()]), pixels / 255.0)

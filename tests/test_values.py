@@ -191,3 +191,13 @@ def test_image_features_come_in_small_batches():
     out = list(feature_batches(iter([table]), 4))
     assert [len(b) for b in out] == [CHUNK, CHUNK, 5]
     assert np.array_equal(np.array([f for b in out for f in b.column("features").to_pylist()]), pixels / 255.0)
+
+
+def test_fits_read_stored_counts_and_tokens(spark, small_dir, monkeypatch):
+    _, lda, counts = docs._topic_model(spark, small_dir, 2, 1)
+    assert all("/topic-counts-" in f for f in counts.inputFiles())
+    assert counts.agg(F.sum("n_words")).first()[0] == docs._tokens(spark, small_dir).select(F.explode("tokens")).count()
+    seen, fit = [], docs.CrossValidator.fit
+    monkeypatch.setattr(docs.CrossValidator, "fit", lambda cv, rows: seen.extend(rows.inputFiles()) or fit(cv, rows))
+    docs.text_classifier_tuned(spark, small_dir)
+    assert seen and all("/labelled-tokens-" in f for f in seen)

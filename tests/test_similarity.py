@@ -3,6 +3,7 @@
 import itertools
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.ml import similarity
@@ -44,6 +45,19 @@ def test_euclidean_pairs_against_brute_force(spark, small_dir):
     assert sum(p in got for p in close) >= 0.9 * len(close)
 
 
+def test_euclidean_pairs_are_found_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 40)
+    points = np.random.default_rng(4).normal(size=(300, 5)) * 0.4
+    points[7] = points[200]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + [(3, points[3].tolist())], "id long, x array<double>")
+    hashes = {r["id"]: r["hashes"] for r in similarity.euclidean_hashes(df, "id", "x", 2.0, 3).collect()}
+    want = {(a, b): np.linalg.norm(points[a] - points[b]) for a, b in itertools.combinations(range(300), 2)
+            if any(h == k for h, k in zip(hashes[a], hashes[b]))}
+    rows = similarity.euclidean_pairs(df, "id", "x", 0.5, 2.0, 3).collect()
+    assert sorted((r["id_a"], r["id_b"]) for r in rows) == sorted(p for p, distance in want.items() if distance < 0.5)
+    assert all(abs(r["distance"] - want[r["id_a"], r["id_b"]]) < 1e-12 for r in rows)
+
+
 def test_minhash_signature_shape(spark):
     # Made-up token sets: two identical, one disjoint.
     df = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["z"])], "id long, tokens array<string>")

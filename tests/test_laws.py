@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import docs, edits, images, lines, ratings, topics, vectors
 from quarry.reporting import last_report
@@ -142,3 +143,16 @@ def test_image_vectors_and_invalid_images(spark, data_root):
         if table[i].height == table[i].width == 64:
             assert np.allclose(r.features, pixels)
         assert pixels.min() - 1e-6 <= min(r.features) and max(r.features) <= pixels.max() + 1e-6
+
+
+def test_word_vectors_split_every_text_once(spark, small_dir, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def split(text):
+        seen.add(1)
+        return None if text is None else text.split()
+
+    monkeypatch.setattr(docs, "words", split)
+    docs.doc_word_vectors(spark, small_dir).collect()
+    assert seen.value == docs._docs(spark, small_dir).count()

@@ -67,3 +67,25 @@ def test_minhash_signature_shape(spark):
     assert by[1] == by[2] and not by[1] & by[3]
     pairs = similarity.jaccard_pairs(df, "id", "tokens", 0.6, 4, 2).collect()
     assert [(r["id_a"], r["id_b"], r["distance"]) for r in pairs] == [(1, 2, 0.0)]
+
+
+def test_close_sets_meet_in_parts_of_shared_buckets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 20)
+    # Made-up sets: seventy that differ in a few words, and thirty without a word in common.
+    rng = np.random.default_rng(3)
+    sets = {i: {f"w{w}" for w in range(40) if w not in set(rng.integers(0, 40, 3).tolist())} for i in range(70)}
+    sets |= {i: {f"{i}-{w}" for w in range(9)} for i in range(70, 100)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, tokens array<string>")
+    signed = similarity.signed_sets(similarity.stored_sets(df, "id", "tokens"), "id", 6, 2)
+    buckets = {r["id"]: set(r["buckets"]) for r in signed.collect()}
+    want = {}
+    for a, b in itertools.combinations(range(100), 2):
+        distance = 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if distance < 0.15 and buckets[a] & buckets[b]:
+            want[a, b] = distance
+    rows = similarity.jaccard_pairs(df, "id", "tokens", 0.15, 6, 2).collect()
+    assert sorted((r["id_a"], r["id_b"]) for r in rows) == sorted(want) and len(want) > 500
+    assert all(abs(r["distance"] - want[r["id_a"], r["id_b"]]) < 1e-12 for r in rows)
+    # A set goes to each of its six buckets once for every part of it, not to each of its partners.
+    sent = similarity._sets_by_bucket(signed, "id").select(F.explode("rows.id").alias("id")).groupBy("id").count().collect()
+    assert len(sent) == 70 and max(r["count"] for r in sent) <= 6 * 4

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml import recommend
+from quarry.ml import recommend, similarity
 from quarry.sources.tables import read_table
 
 RANK, MAX_ITER, REG, SEED = 10, 5, 0.01, 42
@@ -45,22 +45,11 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """The ``k`` movies that each movie's users rated most alike.
 
     Similarity is the cosine of two movies' rating vectors over all users,
-    rounded to six decimals; a user's newest rating of a movie counts.  Pairs are
-    formed per user and summed before and after the shuffle.
+    rounded to six decimals; a user's newest rating of a movie counts.
     """
     latest = (read_table(spark, data_dir, "ratings").groupBy("user_id", "movie_id")
               .agg(F.max(F.struct("rated_at", "rating"))["rating"].cast("double").alias("r")).where("r != 0"))
-    a, b = latest.alias("a"), latest.alias("b")
-    dots = (a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.movie_id") < F.col("b.movie_id")))
-            .groupBy(F.col("a.movie_id").alias("x"), F.col("b.movie_id").alias("y"))
-            .agg(F.sum(F.col("a.r") * F.col("b.r")).alias("dot")))
-    length = latest.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("length"))
-    scored = (dots.join(length.toDF("x", "lx"), "x").join(length.toDF("y", "ly"), "y")
-              .select("x", "y", F.round(F.col("dot") / (F.col("lx") * F.col("ly")), 6).alias("similarity")))
-    both = scored.union(scored.select(F.col("y").alias("x"), F.col("x").alias("y"), "similarity"))
-    order = Window.partitionBy("x").orderBy(F.desc("similarity"), "y")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(F.col("x").alias("movie_id"), "rank", F.col("y").alias("similar_id"), "similarity"))
+    return similarity.cosine_neighbours(latest, "user_id", "movie_id", "r", k).toDF("movie_id", "rank", "similar_id", "similarity")
 
 
 SIMILAR_MOVIES_SQL = """

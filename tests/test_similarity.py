@@ -89,3 +89,24 @@ def test_close_sets_meet_in_parts_of_shared_buckets(spark, monkeypatch):
     # A set goes to each of its six buckets once for every part of it, not to each of its partners.
     sent = similarity._sets_by_bucket(signed, "id").select(F.explode("rows.id").alias("id")).groupBy("id").count().collect()
     assert len(sent) == 70 and max(r["count"] for r in sent) <= 6 * 4
+
+
+def test_cosine_neighbours_are_found_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_VALUES", 60)
+    rng = np.random.default_rng(5)
+    table = np.where(rng.random((30, 40)) < 0.2, rng.integers(-2, 6, (30, 40)) / 2, 0.0)
+    table[:, 7] = table[:, 8]
+    rows = [(u, i, float(table[u, i])) for u, i in zip(*np.nonzero(table))]
+    rows = [(int(u), int(i), v) for u, i, v in rows] + [(None, 3, 2.0), (None, 4, 2.0), (5, None, 1.0), (99, 50, 1.0)]
+    df = spark.createDataFrame(rows, "user long, item long, value double")
+    length = np.sqrt((table ** 2).sum(axis=0) + 4.0 * np.isin(np.arange(40), [3, 4]))
+    want = []
+    for i in range(40):
+        near = [(-round(table[:, i] @ table[:, j] / (length[i] * length[j]), 6), j) for j in range(40)
+                if i != j and (table[:, i] * table[:, j]).any()]
+        want += [(i, rank, j, -s) for rank, (s, j) in enumerate(sorted(near)[:4], 1)]
+    got = sorted(tuple(r) for r in similarity.cosine_neighbours(df, "user", "item", "value", 4).collect())
+    assert [r[:3] for r in got] == [r[:3] for r in want] and np.allclose([r[3] for r in got], [r[3] for r in want], atol=1e-9)
+    few = spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0), (2, 3, 1.0)], df.schema)
+    assert sorted(tuple(r) for r in similarity.cosine_neighbours(few, "user", "item", "value", 4).collect()) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
+    assert similarity.cosine_neighbours(few.where("user > 5"), "user", "item", "value", 4).count() == 0

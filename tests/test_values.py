@@ -201,3 +201,12 @@ def test_fits_read_stored_counts_and_tokens(spark, small_dir, monkeypatch):
     monkeypatch.setattr(docs.CrossValidator, "fit", lambda cv, rows: seen.extend(rows.inputFiles()) or fit(cv, rows))
     docs.text_classifier_tuned(spark, small_dir)
     assert seen and all("/labelled-tokens-" in f for f in seen)
+
+
+def test_tuning_hashes_tokens_before_the_settings(spark, small_dir, monkeypatch):
+    seen, fit = [], docs.CrossValidator.fit
+    monkeypatch.setattr(docs.CrossValidator, "fit", lambda cv, rows: seen.append((cv.getEstimator(), len(cv.getEstimatorParamMaps()), rows.columns)) or fit(cv, rows))
+    docs.text_classifier_tuned(spark, small_dir)
+    (estimator, settings, columns), = seen
+    assert isinstance(estimator, docs.mlc.LogisticRegression) and settings == 6
+    assert columns == ["label", "features_10", "features_100", "features_1000"]

Count the terms of each document by itself in doc_term_counts

Symptom: doc_term_counts grouped all (document, term) pairs of a task's input in memory, which spills to disk when input splits are large.
Evidence: over 0.51 GB of documents the grouping held up to 319 MB in one task and wrote 1,217 MB to shuffles; the small splits of this measurement did not spill, before or after.
Fix: terms are counted row by row, pairs are grouped only if document ids repeat, and the second pass counts only the words of the learned vocabulary; doc_tfidf and doc_fixed_vocabulary_counts share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 613 s, shuffle 3.60 -> 2.29 GB, spill 1.84 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 839 -> 84 MB; at 6 GB of input CPU 5763 -> 2674 s, shuffle 15.12 -> 0.76 GB, spill 11.20 -> 0.00 GB, read 5.89 -> 11.78 GB, longest task 106 -> 51 s, peak JVM execution memory of a task 839 -> 101 MB; with hot keys, at 1 GB of input CPU 287 -> 243 s, shuffle 0.81 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.37 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 377 -> 67 MB.

@@ -126,3 +126,18 @@ def explode_tokens(df, tokens: Column, keep=(), alias: str = "token", position:
         return out.where(F.col(position).isNotNull())
     out = df.select(*keep, F.explode_outer(tokens).alias(alias))
     return out.where(F.col(alias).isNotNull())
+
+
+def explode_token_counts(df, tokens: Column, keep=(), alias: str = "token", count: str = "count"):
+    """One row per different token of each row, and how often it occurs in that row.
+
+    Every row is counted by itself, so a task holds the tokens of one row at
+    a time.  Grouping exploded tokens would hold all groups of the task's input.
+    """
+    t = df.select(*keep, F.sort_array(tokens).alias("_sorted"))
+    places = F.when(F.size("_sorted") > 0, F.sequence(F.lit(0), F.size("_sorted") - 1))
+    first = F.filter(places, lambda i: (i == 0) | (F.get("_sorted", i) != F.get("_sorted", i - 1)))
+    t = t.select(*keep, F.array_distinct("_sorted").alias("_distinct"), first.alias("_first"), F.size("_sorted").alias("_size"))
+    out = explode_tokens(t, F.col("_distinct"), [*keep, "_first", "_size"], alias, "_nth")
+    end = F.coalesce(F.get("_first", F.col("_nth") + 1), F.col("_size"))
+    return out.select(*keep, alias, (end - F.get("_first", F.col("_nth"))).cast("long").alias(count))

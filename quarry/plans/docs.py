@@ -13,7 +13,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import explode_tokens, ngrams, whitespace_tokens, words
+from quarry.functions.text import explode_token_counts, explode_tokens, ngrams, whitespace_tokens, words
 from quarry.ml import similarity
 from quarry.ml.textmodels import naive_bayes_scores
 from quarry.operators.relational import splittable
@@ -34,10 +34,22 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _docs(spark, data_dir).select("doc_id", words("text").alias("tokens"))
 
 
-def _doc_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, term, tf``: occurrences of every term in every document."""
-    t = explode_tokens(_docs(spark, data_dir), words("text"), ["doc_id"], "term")
-    return t.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+def _doc_terms(spark: SparkSession, data_dir: str, vocabulary: DataFrame | None = None) -> DataFrame:
+    """``doc_id, term, tf``: occurrences of every term in every document.
+
+    With a ``vocabulary`` (few rows, with ``term``) only its terms are counted, and its other columns come along.
+    """
+    # Java's \W is the same as NON_WORD, and faster to split at.
+    rows, tokens = _docs(spark, data_dir), words("text", r"\W+")
+    if vocabulary is not None:
+        found = explode_tokens(rows, tokens, ["doc_id"], "term").join(F.broadcast(vocabulary), "term")
+        return found.groupBy("doc_id", *vocabulary.columns).agg(F.count(F.lit(1)).alias("tf"))
+    terms = explode_token_counts(rows, tokens, ["doc_id"], "term", "tf")
+    # Each row is counted by itself; only if ids repeat must the rows of a document be added up.
+    ids = read_table(spark, data_dir, "documents").groupBy("doc_id").count()
+    if ids.where(F.col("count") > 1).isEmpty():
+        return terms
+    return terms.groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
 
 
 _PATTERN_TOKENS_SQL = "list_filter(regexp_split_to_array(lower(replace(text, 'İ', 'i̇')), '[^A-Za-z0-9_]'), lambda x: x <> '')"
@@ -96,7 +108,7 @@ def doc_term_counts(spark: SparkSession, data_dir: str, vocab_size: int = 3, min
     # The vocabulary has vocab_size rows, so numbering it in one window is cheap.
     ranked = vocab.select("term", (F.row_number().over(Window.orderBy(F.desc("total"), "term")) - 1)
                           .cast("int").alias("term_index"))
-    return terms.join(F.broadcast(ranked), "term").select("doc_id", "term", "term_index", F.col("tf").alias("count"))
+    return _doc_terms(spark, data_dir, ranked).select("doc_id", "term", "term_index", F.col("tf").alias("count"))
 
 
 FIXED_VOCABULARY = ["the", "and", "of"]
@@ -104,10 +116,8 @@ FIXED_VOCABULARY = ["the", "and", "of"]
 
 def doc_fixed_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the terms 'the', 'and' and 'of' in every document."""
-    vocab = F.array(*[F.lit(w) for w in FIXED_VOCABULARY])
-    terms = _doc_terms(spark, data_dir).where(F.col("term").isin(*FIXED_VOCABULARY))
-    return terms.select("doc_id", "term", (F.array_position(vocab, F.col("term")) - 1).cast("int").alias("term_index"),
-                        F.col("tf").alias("count"))
+    vocab = spark.range(1).select(F.posexplode(F.array(*[F.lit(w) for w in FIXED_VOCABULARY])).alias("term_index", "term"))
+    return _doc_terms(spark, data_dir, vocab).select("doc_id", "term", "term_index", F.col("tf").alias("count"))
 
 
 def doc_hashed_term_counts(spark: SparkSession, data_dir: str, buckets: int = 20) -> DataFrame:
@@ -127,7 +137,6 @@ def doc_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))`` for every term of every document."""
     n_docs = read_table(spark, data_dir, "documents").count()
     terms = _doc_terms(spark, data_dir)
-    # Reading tf on this side too lets both sides share one tokenization and shuffle.
     df = splittable(terms.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df")))
     return terms.join(df, "term").select("doc_id", "term", "tf",
                                          (F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("tfidf"))

Join document frequencies in doc_tfidf without sorting all terms

Symptom: doc_tfidf held millions of (document, term) pairs in each task, to group them and to sort them for a join, and spilled to disk when input splits were large.
Evidence: over 0.51 GB of documents one task held up to 319 MB, and the run was stopped after it had written 2,344 MB to shuffles; the small splits of this measurement did not spill, before or after.
Fix: with terms counted document by document, the join hashes the small table of document frequencies instead of sorting both sides, and the frequencies are counted from the texts without the term counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 969 s, shuffle 5.90 -> 4.37 GB, spill 1.84 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 69 -> 28 s, peak JVM execution memory of a task 839 -> 50 MB; at 6 GB of input CPU 7108 -> 4140 s, shuffle 28.20 -> 12.62 GB, spill 11.20 -> 0.00 GB, read 5.89 -> 11.78 GB, longest task 95 -> 43 s, peak JVM execution memory of a task 839 -> 101 MB; with hot keys, at 1 GB of input CPU 442 -> 361 s, shuffle 1.32 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 377 -> 42 MB.

@@ -137,9 +137,10 @@ def doc_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf * ln((N + 1) / (df + 1))`` for every term of every document."""
     n_docs = read_table(spark, data_dir, "documents").count()
     terms = _doc_terms(spark, data_dir)
-    df = splittable(terms.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df")))
-    return terms.join(df, "term").select("doc_id", "term", "tf",
-                                         (F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("tfidf"))
+    df = splittable(terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    # One row per term is small beside all terms of all documents: hashing it saves sorting those.
+    weight = F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))
+    return terms.join(df.hint("shuffle_hash"), "term").select("doc_id", "term", "tf", weight.alias("tfidf"))
 
 
 DOC_TFIDF_SQL = f"""

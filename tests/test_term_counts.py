@@ -35,6 +35,12 @@ def test_tfidf_adds_up_the_rows_of_a_document(spark, tmp_path, rows):
     assert {(r.doc_id, r.term): r.tf for r in got} == _counts(rows) and len(got) == len(_counts(rows))
 
 
+def test_tfidf_neither_groups_nor_sorts_all_terms_of_all_documents(spark, tmp_path):
+    plan = docs.doc_tfidf(spark, _store(spark, ONCE, tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[term" in plan and "keys=[doc_id" not in plan
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+
+
 @pytest.mark.parametrize("rows", [ONCE, TWICE])
 def test_vocabulary_counts_add_up_the_rows_of_a_document(spark, tmp_path, rows):
     got = docs.doc_term_counts(spark, _store(spark, rows, tmp_path)).collect()

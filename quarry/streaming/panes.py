Sort the rows of early panes once in edit_early_panes_fixed

Symptom: edit_early_panes_fixed spent most of its CPU time in Python, in the step that puts together what each pane reports.
Evidence: a short run of the measurement on a small input took 926 Python CPU seconds a GB and 365 in the JVM; the stages that fire panes were the longest.
Fix: the rows of all panes are sorted once and cut into lists, instead of being grouped for each side and merged; edit_pane_updates and grade_salary_cogroup use the same step.
Effect: at 1 GB of input CPU 1680 -> 1110 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5480 -> 2832 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1509 -> 1053 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -64,24 +64,32 @@ class _Panes(StatefulProcessor):
 
     def _fire(self, rows: pd.DataFrame, before: int, now: int) -> pd.DataFrame:
         """All firings later than ``before`` and not later than ``now``."""
-        start = (rows["at"] - rows["at"] % self.size).to_numpy()
-        first = np.maximum(rows["at"].to_numpy() - start, before - start) // self.every + 1
+        at = rows["at"].to_numpy()
+        start = at - at % self.size
+        first = np.maximum(at - start, before - start) // self.every + 1
         last = np.minimum((now - start) // self.every, self.size // self.every)
         times = np.maximum(last - first + 1, 0)
-        each = rows.loc[np.repeat(rows.index, times), ["key", "side", "value"]].reset_index(drop=True)
-        nth = np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times)
-        each["window_start_ms"] = np.repeat(start, times)
-        each["fire_ms"] = each["window_start_ms"] + (np.repeat(first, times) + nth) * self.every
-        keys = ["window_start_ms", "key", "fire_ms"]
-        each = each.sort_values("value", kind="stable")
-        sides = [each[each["side"] == s].groupby(keys, dropna=False)["value"].agg(list).rename(name)
-                 for s, name in enumerate(("left", "right"))]
-        out = pd.concat(sides, axis=1).reset_index()
+        row = np.repeat(np.arange(len(rows)), times)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        fire = start[row] + (first[row] + nth) * self.every
+        key = pd.factorize(rows["key"])[0][row]
+        # One sort puts the rows of a pane together, left before right and each side ascending.
+        order = np.lexsort((rows["value"].to_numpy()[row], rows["side"].to_numpy()[row], key, fire))
+        row, fire, key = row[order], fire[order], key[order]
+        value, right = rows["value"].to_numpy()[row], rows["side"].to_numpy()[row] == 1
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (fire[1:] != fire[:-1]) | (key[1:] != key[:-1])
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(row))[:len(begin)]
+        rights = np.append(0, np.cumsum(right))
+        middle = end - (rights[end] - rights[begin])
         # Arrow takes lists and missing keys only from columns of plain objects.
-        for name in ("left", "right"):
-            out[name] = pd.Series([v if isinstance(v, list) else [] for v in out[name]], dtype=object)
-        out["key"] = pd.Series([k if isinstance(k, str) else None for k in out["key"]], dtype=object)
-        return out[["window_start_ms", "key", "fire_ms", "left", "right"]]
+        return pd.DataFrame({
+            "window_start_ms": start[row[begin]],
+            "key": pd.Series([k if isinstance(k, str) else None for k in rows["key"].to_numpy()[row[begin]]], dtype=object),
+            "fire_ms": fire[begin],
+            "left": pd.Series([value[i:j] for i, j in zip(begin, middle)], dtype=object),
+            "right": pd.Series([value[i:j] for i, j in zip(middle, end)], dtype=object)})
 
 
 def window_panes(stream: DataFrame, at_ms: Column, value: Column, size_ms: int, every_ms: int, delay: str,

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.functions.text import java_split
@@ -10,7 +11,7 @@ from quarry.sources.tables import read_table
 from quarry.streaming import runner
 from quarry.streaming.joins import enrich_in_order
 from quarry.streaming.models import newest_lines
-from quarry.streaming.panes import window_panes
+from quarry.streaming.panes import _Panes, window_panes
 
 
 def test_open_windows_fire_again_and_late_rows_are_counted(spark, tmp_path):
@@ -37,6 +38,23 @@ def test_open_windows_fire_again_and_late_rows_are_counted(spark, tmp_path):
     assert (got, late) == ({(1100, "b", 1150, (4,), (6,)), (1100, "b", 1200, (4,), (6,))}, 3)
 
 
+def test_panes_hold_the_sorted_rows_of_both_sides():
+    rng = random.Random(7)
+    rows = [(rng.randrange(60), rng.choice(["a", "b", None]), rng.randrange(2), rng.randrange(9)) for _ in range(200)]
+    for rows, before, now in ((rows, -1, 100), (rows, 13, 47), (rows[:1], -1, 100), (rows, 200, 201), ([], -1, 100)):
+        want = {}
+        for at, key, side, value in rows:
+            start = at - at % 10
+            for fire in range(at - at % 2 + 2, start + 11, 2):
+                if before < fire <= now:
+                    want.setdefault((start, key, fire), ([], []))[side].append(value)
+        table = pd.DataFrame(rows, columns=["at", "key", "side", "value"]).astype({"at": "int64", "side": "int64", "value": "int64"})
+        got = _Panes(10, 2)._fire(table, before, now)
+        assert len(got) == len(want)
+        assert {(r.window_start_ms, r.key, r.fire_ms): ([*r.left], [*r.right]) for r in got.itertuples()} == \
+            {k: (sorted(left), sorted(right)) for k, (left, right) in want.items()}
+
+
 def test_rows_leave_in_the_order_of_arrival(spark, tmp_path):
     rng = random.Random(4)
     sent = []
